@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Series of the marginal-gain table: metric columns and time columns of the sweep summary.
@@ -108,30 +108,31 @@ def resolve_restart_chains(runs: DataFrame) -> DataFrame:
             .select("run_id", F.col("root").alias("root_run_id"), F.col("depth").cast("int"), "chain_status"))
 
 
-def expected_fold_work(spark: SparkSession, runs: DataFrame, grids: dict[str, list[int]], sweep_sizes: Sequence[int],
+def expected_fold_work(runs: DataFrame, grids: dict[str, list[int]], sweep_sizes: Sequence[int],
                        folds: int = 5) -> DataFrame:
     """Every (run_id, param_id, n, fold) a run is expected to write.
 
     grids maps model family to its param ids; a sweep run (phase A2) expects param 1 at each sweep size,
-    other runs their grid at target_n.
+    other runs their grid at target_n. Work rows are generated per run with explode, not joins.
     """
-    grid_rows = [(family, pid) for family, ids in grids.items() for pid in ids]
-    grid = spark.createDataFrame(grid_rows, "model_family string, param_id int")
-    sizes = spark.createDataFrame([(int(n),) for n in sweep_sizes], "n bigint")
-    fold_ids = spark.createDataFrame([(f,) for f in range(1, folds + 1)], "fold int")
-    sweep = (runs.filter(F.col("phase") == "A2").select("run_id").join(F.broadcast(sizes), how="cross")
-             .withColumn("param_id", F.lit(1)))
-    regular = (runs.filter(F.col("phase") != "A2").select("run_id", "model_family", F.col("target_n").alias("n"))
-               .join(F.broadcast(grid), "model_family").select("run_id", "n", "param_id"))
-    return (sweep.unionByName(regular).join(F.broadcast(fold_ids), how="cross")
-            .select("run_id", "param_id", F.col("n").cast("bigint"), "fold"))
-
-
-def pending_folds(spark: SparkSession, runs: DataFrame, folds_written: DataFrame, grids: dict[str, list[int]],
+    family_ids = F.create_map(*[x for fam, ids in grids.items()
+                                for x in (F.lit(fam), F.array(*[F.lit(i) for i in ids]))])
+    sizes = F.array(*[F.lit(int(n)).cast("bigint") for n in sweep_sizes])
+    is_sweep = F.col("phase") == "A2"
+    work = runs.select(
+        "run_id",
+        F.explode(F.when(is_sweep, F.array(F.lit(1))).otherwise(family_ids[F.col("model_family")])).alias("param_id"),
+        F.when(is_sweep, sizes).otherwise(F.array(F.col("target_n").cast("bigint"))).alias("_sizes"))
+    work = work.select("run_id", "param_id", F.explode("_sizes").alias("n"))
+    return work.select("run_id", F.col("param_id").cast("int"), "n",
+                       F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold"))
+
+
+def pending_folds(runs: DataFrame, folds_written: DataFrame, grids: dict[str, list[int]],
                   sweep_sizes: Sequence[int], folds: int = 5) -> DataFrame:
     """Expected fold work of stopped runs nobody restarted yet, minus what they already wrote."""
     restarted = runs.filter(F.col("restarted_from").isNotNull()).select(F.col("restarted_from").alias("run_id"))
     waiting = runs.filter(F.col("status") == "stopped").join(restarted, "run_id", "left_anti")
-    expected = expected_fold_work(spark, waiting, grids, sweep_sizes, folds)
+    expected = expected_fold_work(waiting, grids, sweep_sizes, folds)
     done = folds_written.select("run_id", "param_id", "n", "fold").distinct()
     return expected.join(done, ["run_id", "param_id", "n", "fold"], "left_anti")

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowforge.functions.draws import uniform_draw
 from flowforge.functions.ranking import bucket_count, rank_by_draw
+from flowforge.operators.moments import comoments
 from flowforge.functions.text import CANONICAL_BENIGN, canonical_label, is_blank, normalize_name
 
 # Columns that record where a row came from; never features, never compared.
@@ -225,28 +227,20 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str]) -> Data
 def correlation_pairs(df: DataFrame, columns: Sequence[str], threshold: float = 0.95) -> DataFrame:
     """(left_column, right_column, abs_corr, exceeds) for every pair, left before right in column order.
 
-    Pearson correlation over rows where both values are present, from one aggregate of co-moments
-    (regr_sxy, regr_sxx, regr_syy, regr_count) for all pairs. Null with a zero variance or under two rows.
+    Pearson correlation over rows where both values are present, from one pass of pairwise co-moments.
+    Null with a zero variance or under two rows; exceeds is abs_corr > threshold (false when null).
     """
     cols = list(columns)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
     spark = df.sparkSession
     schema = "left_column string, right_column string, abs_corr double, exceeds boolean"
-    if not pairs:
+    if len(cols) < 2:
         return spark.createDataFrame([], schema)
-    aggs = []
-    for k, (i, j) in enumerate(pairs):
-        a, b = F.col(cols[j]).cast("double"), F.col(cols[i]).cast("double")
-        aggs += [F.regr_sxy(a, b).alias(f"sxy{k}"), F.regr_sxx(a, b).alias(f"sxx{k}"),
-                 F.regr_syy(a, b).alias(f"syy{k}"), F.regr_count(a, b).alias(f"n{k}")]
-    row = df.agg(*aggs).collect()[0]
+    r = comoments(df, cols).pairwise_correlation()
     out = []
-    for k, (i, j) in enumerate(pairs):
-        sxy, sxx, syy, n = row[f"sxy{k}"], row[f"sxx{k}"], row[f"syy{k}"], row[f"n{k}"]
-        r = None
-        if n is not None and n >= 2 and sxx and syy and sxx > 0 and syy > 0:
-            r = min(abs(sxy) / (sxx * syy) ** 0.5, 1.0)
-        out.append((cols[i], cols[j], r, bool(r is not None and r > threshold)))
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            v = None if np.isnan(r[i, j]) else float(abs(r[i, j]))
+            out.append((cols[i], cols[j], v, bool(v is not None and v > threshold)))
     return spark.createDataFrame(out, schema)
 
 

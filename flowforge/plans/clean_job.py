@@ -43,10 +43,17 @@ class CleanResult:
     dropped_class: int | None = None
 
 
-def _label_distribution(df: DataFrame, step: str, label_col: str, rows: int) -> DataFrame:
-    return (df.groupBy(F.col(label_col).cast("string").alias("label")).agg(F.count(F.lit(1)).alias("count"))
-            .select(F.lit(step).alias("step"), "label", "count",
-                    (F.col("count") / F.lit(float(rows) if rows else 1.0)).alias("proportion")))
+DIST_SCHEMA = "step string, label string, count bigint, proportion double"
+
+
+def _label_counts(df: DataFrame, label_col: str) -> list[tuple]:
+    """(label as text, rows) per class; one row per class reaches the driver."""
+    return [(r[0], r[1]) for r in df.groupBy(F.col(label_col).cast("string")).count().collect()]
+
+
+def _distribution(spark: SparkSession, step: str, counts: list[tuple]) -> DataFrame:
+    total = sum(n for _, n in counts)
+    return spark.createDataFrame([(step, lab, n, n / total if total else 0.0) for lab, n in counts], DIST_SCHEMA)
 
 
 def clean_flows(flows: DataFrame, downsample: bool = False, seed: int = 42, min_class_impute: int = 50,
@@ -66,39 +73,41 @@ def clean_flows(flows: DataFrame, downsample: bool = False, seed: int = 42, min_
     provenance = [c for c in cleaning.PROVENANCE if c in flows.columns]
     raw_label = "label" if "label" in flows.columns else LABEL
     raw_feats = [c for c in flows.columns if c not in provenance and c != raw_label]
-    raw_rows = flows.count()
-    raw_dist = _label_distribution(flows, "raw", raw_label, raw_rows).persist()
-    record("raw", raw_rows, len(raw_feats) + 1, raw_dist)
+    raw_counts = _label_counts(flows, raw_label)
+    raw_rows = sum(n for _, n in raw_counts)
+    record("raw", raw_rows, len(raw_feats) + 1, _distribution(spark, "raw", raw_counts))
 
     df = cleaning.normalize_columns(flows.drop(*[c for c in provenance if c != "row_id"]), keep=("row_id",))
     feats = [c for c in df.columns if c not in ("row_id", LABEL)]
-    record("normalize_columns", raw_rows, len(feats) + 1,
-           raw_dist.withColumn("step", F.lit("normalize_columns")))
+    record("normalize_columns", raw_rows, len(feats) + 1, _distribution(spark, "normalize_columns", raw_counts))
 
     df, dropped_ids = cleaning.drop_columns(df, list(IDENTIFIER_COLUMNS))
     removed += [("drop_identifiers", c, "identifier", None) for c in sorted(dropped_ids)]
     feats = [c for c in feats if c not in dropped_ids]
-    record("drop_identifiers", raw_rows, len(feats) + 1, raw_dist.withColumn("step", F.lit("drop_identifiers")))
+    record("drop_identifiers", raw_rows, len(feats) + 1, _distribution(spark, "drop_identifiers", raw_counts))
 
     df = cleaning.nullify_invalid(df, feats + [LABEL])
-    record("nullify_invalid", raw_rows, len(feats) + 1, _label_distribution(df, "nullify_invalid", LABEL, raw_rows))
+    record("nullify_invalid", raw_rows, len(feats) + 1,
+           _distribution(spark, "nullify_invalid", _label_counts(df, LABEL)))
 
     df = cleaning.deduplicate(df, feats + [LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
-    dedup_rows = df.count()
-    record("drop_duplicates", dedup_rows, len(feats) + 1, _label_distribution(df, "drop_duplicates", LABEL, dedup_rows))
+    dedup_counts = _label_counts(df, LABEL)
+    dedup_rows = sum(n for _, n in dedup_counts)
+    record("drop_duplicates", dedup_rows, len(feats) + 1, _distribution(spark, "drop_duplicates", dedup_counts))
 
     imp = cleaning.impute_by_class(df, LABEL, feats, "row_id", min_class_impute)
     imp_report = imp.report.persist(StorageLevel.MEMORY_AND_DISK)
     df = imp.table.persist(StorageLevel.MEMORY_AND_DISK)
-    imputed_rows = df.count()
-    incomplete = imp_report.count()
-    imputed = imp_report.filter(F.col("action") == "imputed").count()
+    imp_counts = _label_counts(df, LABEL)
+    imputed_rows = sum(n for _, n in imp_counts)
+    actions = dict((r[0], r[1]) for r in imp_report.groupBy("action").count().collect())
+    imputed = actions.get("imputed", 0)
+    incomplete = imputed + actions.get("dropped", 0)
     null_summary = spark.createDataFrame(
         [(dedup_rows - incomplete, incomplete, min_class_impute, imputed, incomplete - imputed)],
         "rows_without_nulls bigint, rows_with_nulls bigint, min_class_impute int, imputed_rows bigint, "
         "removed_rows bigint")
-    after_impute = _label_distribution(df, "impute_nulls", LABEL, imputed_rows).persist()
-    record("impute_nulls", imputed_rows, len(feats) + 1, after_impute)
+    record("impute_nulls", imputed_rows, len(feats) + 1, _distribution(spark, "impute_nulls", imp_counts))
 
     profile = cleaning.constant_profile(df, feats)
     constants = [p["column"] for p in profile if p["constant"]]
@@ -106,12 +115,12 @@ def clean_flows(flows: DataFrame, downsample: bool = False, seed: int = 42, min_
                 for p in sorted(profile, key=lambda p: p["column"]) if p["constant"]]
     feats = [c for c in feats if c not in constants]
     df = df.select("row_id", *feats, LABEL)
-    record("drop_constant", imputed_rows, len(feats) + 1, after_impute.withColumn("step", F.lit("drop_constant")))
+    record("drop_constant", imputed_rows, len(feats) + 1, _distribution(spark, "drop_constant", imp_counts))
 
     text_feats = cleaning.string_columns(df, feats)
     codes = cleaning.factorize_codes(df, text_feats).persist()
     df = cleaning.apply_codes(df, codes, text_feats)
-    record("encode_strings", imputed_rows, len(feats) + 1, after_impute.withColumn("step", F.lit("encode_strings")))
+    record("encode_strings", imputed_rows, len(feats) + 1, _distribution(spark, "encode_strings", imp_counts))
 
     corr = cleaning.correlation_pairs(df, feats, threshold).persist()
     to_drop = cleaning.correlated_to_drop(corr.collect(), feats)
@@ -119,24 +128,24 @@ def clean_flows(flows: DataFrame, downsample: bool = False, seed: int = 42, min_
     feats = [c for c in feats if c not in to_drop]
     df = df.select("row_id", *feats, LABEL)
     rows_now = imputed_rows
-    record("drop_correlated", rows_now, len(feats) + 1, after_impute.withColumn("step", F.lit("drop_correlated")))
+    record("drop_correlated", rows_now, len(feats) + 1, _distribution(spark, "drop_correlated", imp_counts))
 
     if downsample:
         df = cleaning.canonicalize_labels(df, LABEL)
         record("canonicalize_label", rows_now, len(feats) + 1,
-               _label_distribution(df, "canonicalize_label", LABEL, rows_now))
+               _distribution(spark, "canonicalize_label", _label_counts(df, LABEL)))
         df = cleaning.downsample_class(df, LABEL, fraction=benign_fraction, seed=seed).persist(
             StorageLevel.MEMORY_AND_DISK)
-        rows_now = df.count()
-        record("downsample_benign", rows_now, len(feats) + 1,
-               _label_distribution(df, "downsample_benign", LABEL, rows_now))
+        down_counts = _label_counts(df, LABEL)
+        rows_now = sum(n for _, n in down_counts)
+        record("downsample_benign", rows_now, len(feats) + 1, _distribution(spark, "downsample_benign", down_counts))
 
-    mapping = cleaning.label_codes(df, LABEL).persist()
-    if mapping.count() > 100_000:
-        raise ValueError("label dictionary too large to broadcast; is LABEL a class column?")
+    mapping_rows = cleaning.label_codes(df, LABEL).collect()
+    mapping = spark.createDataFrame([tuple(r) for r in mapping_rows],
+                                    "original_label string, encoded_label int, rows bigint")
     df = cleaning.apply_label_codes(df, LABEL, mapping)
-    coded_dist = _label_distribution(df, "encode_label", LABEL, rows_now)
-    record("encode_label", rows_now, len(feats) + 1, coded_dist)
+    coded = [(str(r["encoded_label"]), r["rows"]) for r in mapping_rows]
+    record("encode_label", rows_now, len(feats) + 1, _distribution(spark, "encode_label", coded))
 
     dropped_class = None
     if downsample:
@@ -149,8 +158,9 @@ def clean_flows(flows: DataFrame, downsample: bool = False, seed: int = 42, min_
         if checkpoint:
             ensure_checkpoint_dir(spark)
             df = df.checkpoint(eager=True)
-        rows_now = df.count()
-        record("drop_class", rows_now, len(feats) + 1, _label_distribution(df, "drop_class", LABEL, rows_now))
+        kept = [(lab, n) for lab, n in coded if lab != str(dropped_class)]
+        rows_now = sum(n for _, n in kept)
+        record("drop_class", rows_now, len(feats) + 1, _distribution(spark, "drop_class", kept))
     elif checkpoint:
         ensure_checkpoint_dir(spark)
         df = df.checkpoint(eager=True)

@@ -173,7 +173,7 @@ def resolve_restart_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_pending_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid points, sizes and folds a stopped, not yet restarted run still has to compute."""
     grids = {family: [pid for pid, _ in grid_points(family)] for family in GRIDS}
-    return analytics.pending_folds(spark, read_table(spark, data_dir, "runs"),
+    return analytics.pending_folds(read_table(spark, data_dir, "runs"),
                                    read_table(spark, data_dir, "fold_scores"), grids, SWEEP_SIZES)
 
 
