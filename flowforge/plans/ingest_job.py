@@ -30,3 +30,13 @@ def one_hot_bounded(spark: SparkSession, data_dir: str, parse_threshold: float =
     table = ingest_lines(read_table(spark, data_dir, "capture_lines"), all_text=True).table
     columns = [c for c in table.columns if c not in ("file_name", "line_no", "LABEL")]
     return bounded_encoding_plan(parse_profile(table, columns), parse_threshold, max_unique)
+
+
+# Reference SQL (DuckDB): raw header names of the capture files and their normalised forms.
+NORMALIZE_HEADERS_SQL = r"""
+WITH h AS (SELECT file_name, arg_min(line, line_no) AS header FROM capture_lines GROUP BY file_name),
+n AS (SELECT DISTINCT file_name, unnest(string_split(header, ',')) AS raw_name FROM h),
+m AS (SELECT raw_name, upper(regexp_replace(regexp_replace(raw_name, '^\s+|\s+$', '', 'g'), '[ /]', '_', 'g'))
+             AS normalized_name, count(DISTINCT file_name) AS files FROM n GROUP BY raw_name)
+SELECT raw_name, normalized_name, files, count(*) OVER (PARTITION BY normalized_name) > 1 AS collision FROM m
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowforge.functions.draws import uniform_draw_sql
 from flowforge.functions.formatting import format_number
 from flowforge.functions.text import IDENTIFIER_COLUMNS, canonical_label, is_blank
 from flowforge.operators import cleaning
@@ -126,3 +127,60 @@ def rows_to_text(spark: SparkSession, data_dir: str, separator: str = "|") -> Da
                                           F.col("original_label").alias("target_text"))
     return (table.select("row_id", F.concat_ws(separator, *parts).alias("source_text"), "LABEL")
             .join(F.broadcast(mapping), "LABEL").select("row_id", "source_text", "target_text"))
+
+
+# Reference SQL (DuckDB) over flow_records. Column kinds of the raw table, in table order.
+FLOW_RECORD_COLUMNS = (
+    ("row_id", "int"), ("source_file", "text"), ("line_no", "int"), ("flow_id", "text"), ("src_ip", "text"),
+    ("src_port", "int"), ("dst_ip", "text"), ("dst_port", "int"), ("protocol", "text"), ("timestamp", "text"),
+    ("flow_duration", "int"), ("total_fwd_packets", "int"), ("total_bwd_packets", "int"),
+    ("total_fwd_bytes", "int"), ("total_bwd_bytes", "int"), ("fwd_packet_length_mean", "float"),
+    ("bwd_packet_length_mean", "float"), ("flow_bytes_s", "float"), ("flow_packets_s", "float"),
+    ("flow_iat_mean", "float"), ("bwd_psh_flags", "int"), ("urg_flag_count", "int"),
+    ("subflow_fwd_packets", "int"), ("avg_fwd_segment_size", "float"), ("init_win_bytes_fwd", "int"),
+    ("down_up_ratio", "float"), ("label", "text"),
+)
+
+_BLANK = r"regexp_matches({c}, '^\s*$')"
+_CANONICAL = r"CASE WHEN lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) = 'benign' THEN 'Benign' ELSE label END"
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT label, count(*) AS count, count(*) / sum(count(*)) OVER () AS proportion FROM flow_records GROUP BY label
+"""
+
+CANONICALIZE_LABEL_SQL = f"SELECT row_id, {_CANONICAL} AS label FROM flow_records"
+
+
+def _invalid(c: str, kind: str) -> str:
+    cond = f"{c} IS NULL"
+    if kind == "float":
+        cond += f" OR isnan({c}) OR isinf({c})"
+    if kind == "text":
+        cond += " OR " + _BLANK.format(c=c)
+    return f"({cond})"
+
+
+DROP_INVALID_ROWS_SQL = ("SELECT row_id FROM flow_records WHERE NOT (" + " OR ".join(
+    _invalid(c, k) for c, k in FLOW_RECORD_COLUMNS if c not in ("row_id", "source_file", "line_no")) + ")")
+
+DUPLICATE_FLOWS_SQL = ("SELECT row_id, kept_row_id, group_size FROM (SELECT row_id, min(row_id) OVER w AS kept_row_id, "
+                       "count(*) OVER w AS group_size FROM flow_records WINDOW w AS (PARTITION BY "
+                       + ", ".join(c for c, _ in FLOW_RECORD_COLUMNS if c not in NON_FLOW_COLUMNS)
+                       + ")) WHERE row_id <> kept_row_id")
+
+INVALID_VALUE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE isnan({c})) AS nans, count(*) FILTER (WHERE {c} = 'inf'::DOUBLE) AS pos_inf, "
+       f"count(*) FILTER (WHERE {c} = '-inf'::DOUBLE) AS neg_inf, " if k == "float"
+       else "0::BIGINT AS nans, 0::BIGINT AS pos_inf, 0::BIGINT AS neg_inf, ")
+    + (f"count(*) FILTER (WHERE {_BLANK.format(c=c)}) AS blanks" if k == "text" else "0::BIGINT AS blanks")
+    + " FROM flow_records"
+    for c, k in FLOW_RECORD_COLUMNS if c != "row_id")
+
+DOWNSAMPLE_BENIGN_SQL = f"""
+WITH f AS (SELECT row_id, {_CANONICAL} AS label FROM flow_records),
+b AS (SELECT row_id, label, row_number() OVER (ORDER BY {uniform_draw_sql(42, 'downsample', 'row_id')}, row_id) AS rk,
+             count(*) OVER () AS n FROM f WHERE label = 'Benign')
+SELECT row_id, label FROM f WHERE label IS DISTINCT FROM 'Benign'
+UNION ALL SELECT row_id, label FROM b WHERE rk <= greatest(1, round_even(n * 0.2, 0))
+"""

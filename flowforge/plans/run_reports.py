@@ -443,3 +443,55 @@ st AS (SELECT root_run_id, status AS chain_status FROM (
          ORDER BY r.started_at DESC, r.run_id DESC) AS rn FROM root JOIN runs r USING (run_id)) WHERE rn = 1)
 SELECT run_id, root_run_id, depth::INTEGER AS depth, chain_status FROM root JOIN st USING (root_run_id)
 """
+
+
+def export_experiment_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write fold results, predictions and confusion cells partitioned by dataset and experiment.
+
+    Only the partitions being written are replaced (dynamic partition overwrite), so rewriting one
+    experiment leaves the others' files alone. Run parameters are written beside the reports. Returns
+    rows written per (dataset, experiment, report), read back from storage.
+    """
+    import os
+    from flowforge.session import scratch_dir
+    base = output_dir or scratch_dir(spark, "reports")
+    runs = read_table(spark, data_dir, "runs")
+    stamp = runs.select("run_id", "dataset", "experiment")
+    reports = {
+        "fold_results": latest_folds(spark, data_dir),
+        "predictions": holdout_prediction_detail(spark, data_dir),
+        "confusion": confusion_matrix(spark, data_dir),
+    }
+    for name, df in reports.items():
+        (df.join(stamp, "run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("dataset", "experiment").parquet(os.path.join(base, name)))
+    runs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("dataset", "experiment").parquet(os.path.join(base, "run_parameters"))
+    counts = None
+    for name in reports:
+        part = (spark.read.parquet(os.path.join(base, name)).groupBy("dataset", "experiment")
+                .agg(F.count(F.lit(1)).alias("rows")).withColumn("report", F.lit(name)))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts.select("dataset", "experiment", "report", "rows")
+
+
+def comparison_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comparison table of every run's winner: metadata, then its parameters as sorted param_* columns,
+    then sorted CV and hold-out metric columns, rows ordered by family, scaler, PCA, strategy, experiment."""
+    runs = read_table(spark, data_dir, "runs")
+    best = _best(spark, data_dir)
+    pub = selection.publication_table(best.withColumnRenamed("best_param_id", "param_id"))
+    hold = classification_metrics(spark, data_dir)
+    parsed = best.select("run_id", F.from_json("best_params", "map<string,string>").alias("_p"))
+    keys = sorted(r[0] for r in parsed.select(F.explode(F.map_keys("_p"))).distinct().collect())
+    params = parsed.select("run_id", *[F.col("_p")[k].alias(f"param_{k}") for k in keys])
+    cv_cols = sorted(c for c in pub.columns if c.startswith(("mean_", "std_")))
+    h_cols = sorted(c for c in hold.columns if c not in ("run_id", "rows"))
+    meta = ["run_id", "dataset", "phase", "experiment", "model_family", "scaler", "use_pca", "strategy"]
+    table = (runs.select(*meta).join(best.select("run_id", "best_param_id"), "run_id", "left")
+             .join(params, "run_id", "left").join(pub.select("run_id", *cv_cols), "run_id", "left")
+             .join(hold.select("run_id", *[F.col(c).alias(f"h_{c}") for c in h_cols]), "run_id", "left"))
+    ordered = [*meta, "best_param_id", *[f"param_{k}" for k in keys], *cv_cols, *[f"h_{c}" for c in h_cols]]
+    return table.select(*ordered).orderBy(F.col("model_family").asc_nulls_last(), F.col("scaler").asc_nulls_last(),
+                                          F.col("use_pca").asc_nulls_last(), F.col("strategy").asc_nulls_last(),
+                                          F.col("experiment").asc_nulls_last(), "run_id")

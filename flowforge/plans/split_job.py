@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowforge.functions.draws import uniform_draw_sql
 from flowforge.operators import splitting
 from flowforge.plans.clean_job import CleanResult, clean_table
 from flowforge.sources.tables import read_table
@@ -65,3 +66,10 @@ def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
     """A seeded permutation of all flow records: row_id, position."""
     flows = read_table(spark, data_dir, "flow_records")
     return splitting.shuffle_positions(flows.select("row_id"), seed).select("row_id", "position")
+
+
+# Reference SQL (DuckDB): the seeded permutation of flow_records.
+SHUFFLE_ROWS_SQL = f"""
+SELECT row_id, row_number() OVER (ORDER BY {uniform_draw_sql(42, 'shuffle', 'row_id')}, row_id) - 1 AS position
+FROM flow_records
+"""
