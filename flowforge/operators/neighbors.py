@@ -29,7 +29,10 @@ METRICS = ("euclidean", "manhattan", "minkowski")
 NEIGHBOR_SCHEMA = "query_id long, rank int, train_id long, train_label int, distance double"
 BROADCAST_LIMIT = 8_000_000      # training values (rows x dims) allowed on the broadcast path
 BLOCK_ROWS = 50_000              # rows per block on the blocked path
-CHUNK_CELLS = 4_000_000          # query x training distances held at once inside a task
+
+
+QUERY_TILE = 512                 # query rows per tile inside a task
+TRAIN_TILE = 2048                # training rows per tile inside a task
 
 
 def _exact(Xq, Xt, metric, p):
@@ -41,28 +44,22 @@ def _exact(Xq, Xt, metric, p):
     return (diff ** p).sum(axis=-1) ** (1.0 / p)
 
 
-def _dense(Xq, Xt, metric, p):
-    out = np.zeros((Xq.shape[0], Xt.shape[0]))
-    for j in range(Xq.shape[1]):
-        diff = np.abs(Xq[:, j, None] - Xt[None, :, j])
-        if metric == "manhattan":
-            out += diff
-        elif metric == "euclidean":
-            out += diff * diff
-        else:
-            out += diff ** p
-    if metric == "euclidean":
-        return np.sqrt(out)
-    if metric == "minkowski":
-        return out ** (1.0 / p)
-    return out
+def _tile_scores(xq, xtT, metric, p):
+    """Exact Manhattan or Minkowski distances of a query tile to a training tile (features transposed)."""
+    out = np.zeros((xq.shape[0], xtT.shape[1]))
+    for j in range(xq.shape[1]):
+        diff = np.abs(xq[:, j, None] - xtT[j][None, :])
+        out += diff if metric == "manhattan" else diff ** p
+    return out if metric == "manhattan" else out ** (1.0 / p)
 
 
 def local_topk(Xq, qids, Xt, tids, tlabels, k, metric="euclidean", p=2.0, exclude_self=False, farthest=False):
     """Exact k nearest (or farthest) training rows of each query row, ties to the lower training id.
 
-    Euclidean candidates come from the matrix-product form of squared distances with a rounding margin;
-    the candidates' distances are then recomputed from differences, so equal rows are exactly 0 apart.
+    Work runs on cache-sized tiles. Each (query tile, training tile) keeps every training row scoring at
+    or better than the tile's k-th best, so the union of tile survivors holds the true top k. For the
+    Euclidean metric tiles are screened in float32 with a margin above its rounding error, and the
+    survivors' distances are recomputed from differences in float64, so equal rows are exactly 0 apart.
     Returns arrays (query_id, rank, train_id, train_label, distance).
     """
     empty = (np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32),
@@ -73,40 +70,77 @@ def local_topk(Xq, qids, Xt, tids, tlabels, k, metric="euclidean", p=2.0, exclud
     order = np.argsort(tids, kind="stable")
     Xt, tids, tlabels = Xt[order], tids[order], tlabels[order]
     sign = -1.0 if farthest else 1.0
-    tnorm = (Xt * Xt).sum(axis=1)
-    chunk = max(1, CHUNK_CELLS // nt)
+    euclid = metric == "euclidean"
+    if euclid:
+        center = Xt.mean(axis=0)
+        xq_all = (Xq - center).astype(np.float32)
+        xt_all = (Xt - center).astype(np.float32)
+        qn_all = (xq_all.astype(np.float64) ** 2).sum(axis=1)
+        tn_all = (xt_all.astype(np.float64) ** 2).sum(axis=1)
+        tn32_all = tn_all.astype(np.float32)
+        xtT_all = np.ascontiguousarray(-2.0 * xt_all.T)
+    else:
+        xq_all, xtT_all = Xq, np.ascontiguousarray(Xt.T)
+        qn_all = tn_all = None
     outs = []
-    for s in range(0, nq, chunk):
-        xq, qi = Xq[s:s + chunk], qids[s:s + chunk]
-        if metric == "euclidean":
-            qnorm = (xq * xq).sum(axis=1)
-            approx = np.maximum(qnorm[:, None] + tnorm[None, :] - 2.0 * (xq @ Xt.T), 0.0)
-            tol = 1e-9 * (qnorm[:, None] + tnorm[None, :]) + 1e-12
-        else:
-            approx = _dense(xq, Xt, metric, p)
-            tol = np.zeros((1, 1))
-        key = sign * approx
-        if exclude_self:
-            key = np.where(qi[:, None] == tids[None, :], np.inf, key)
-        valid = np.isfinite(key).sum(axis=1)
-        kk = min(k, nt)
-        if kk < nt:
-            kth = np.partition(key, kk - 1, axis=1)[:, kk - 1]
-        else:
-            kth = np.max(np.where(np.isfinite(key), key, -np.inf), axis=1)
-        thr = kth[:, None] + (tol if metric == "euclidean" else 0.0)
-        rows, cols = np.nonzero((key <= thr) & np.isfinite(key))
-        if metric == "euclidean":
-            dist = _exact(xq[rows], Xt[cols], metric, p)
-        else:
-            dist = approx[rows, cols]
+    for qs in range(0, nq, QUERY_TILE):
+        xq = xq_all[qs:qs + QUERY_TILE]
+        qi = qids[qs:qs + QUERY_TILE]
+        nqt = len(qi)
+        thr = np.full(nqt, np.inf)
+        pool_r = np.empty(0, np.int64)
+        pool_c = np.empty(0, np.int64)
+        pool_s = np.empty(0)
+        for ts in range(0, nt, TRAIN_TILE):
+            xtT = xtT_all[:, ts:ts + TRAIN_TILE]
+            width = xtT.shape[1]
+            if euclid:
+                # squared distance minus the query's own norm: |t|^2 - 2 q.t, one product and one add
+                qn = qn_all[qs:qs + QUERY_TILE]
+                score = xq @ xtT
+                score += tn32_all[ts:ts + TRAIN_TILE]
+                margin = (1e-5 * (qn + tn_all.max()) + 1e-12)[:, None]
+            else:
+                score = _tile_scores(xq, xtT, metric, p)
+                margin = np.zeros((nqt, 1))
+            key = -score if farthest else score
+            if exclude_self:
+                key = np.where(qi[:, None] == tids[None, ts:ts + width], np.inf, key)
+            if np.isinf(thr).any():
+                kk = min(k, width)
+                kth = np.partition(key, kk - 1, axis=1)[:, kk - 1] if kk < width else key.max(axis=1)
+                bound = np.where(np.isinf(thr), kth, thr)
+            else:
+                bound = thr
+            hit = key <= bound[:, None] + margin
+            if exclude_self:
+                hit &= np.isfinite(key)
+            r, c = np.nonzero(hit)
+            pool_r = np.concatenate([pool_r, r])
+            pool_c = np.concatenate([pool_c, c + ts])
+            pool_s = np.concatenate([pool_s, key[r, c].astype(np.float64)])
+            o = np.lexsort((pool_s, pool_r))
+            pool_r, pool_c, pool_s = pool_r[o], pool_c[o], pool_s[o]
+            first = np.searchsorted(pool_r, np.arange(nqt), side="left")
+            count = np.searchsorted(pool_r, np.arange(nqt), side="right") - first
+            full = count >= k
+            thr = np.full(nqt, np.inf)
+            thr[full] = pool_s[first[full] + k - 1]
+            keep = pool_s <= thr[pool_r] + margin[pool_r, 0]
+            pool_r, pool_c, pool_s = pool_r[keep], pool_c[keep], pool_s[keep]
+        rows, cols = pool_r, pool_c
+        if len(rows) == 0:
+            continue
+        dist = _exact(Xq[qs + rows], Xt[cols], metric, p)
         srt = np.lexsort((cols, sign * dist, rows))
         rows, cols, dist = rows[srt], cols[srt], dist[srt]
         first = np.searchsorted(rows, rows, side="left")
         rank = np.arange(len(rows)) - first
-        keep = rank < np.minimum(kk, valid)[rows]
+        keep = rank < k
         rows, cols, dist, rank = rows[keep], cols[keep], dist[keep], rank[keep]
         outs.append((qi[rows], rank + 1, tids[cols], tlabels[cols], dist))
+    if not outs:
+        return empty
     return tuple(np.concatenate([o[i] for o in outs]) for i in range(5))
 
 
@@ -150,11 +184,12 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
         return spark.createDataFrame([], NEIGHBOR_SCHEMA)
 
     if n_train * max(dims, 1) <= broadcast_limit:
-        rows = t.collect()
-        tids = np.array([r["_tid"] for r in rows], dtype=np.int64)
-        labs = np.array([r["_lab"] for r in rows], dtype=np.int32)
-        X = np.array([r["_x"] for r in rows], dtype=np.float64).reshape(len(rows), dims)
-        groups = np.array([r[group] for r in rows], dtype=object) if group else None
+        table = t.toArrow()
+        tids = table.column("_tid").to_numpy().astype(np.int64)
+        labs = table.column("_lab").to_numpy().astype(np.int32)
+        flat = table.column("_x").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        X = np.asarray(flat, dtype=np.float64).reshape(len(tids), dims)
+        groups = table.column(group).to_numpy(zero_copy_only=False).astype(object) if group else None
         shared = spark.sparkContext.broadcast((tids, labs, X, groups))
 
         def search(batches):

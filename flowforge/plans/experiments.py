@@ -34,24 +34,29 @@ LABEL = "LABEL"
 
 @dataclass
 class Prepared:
-    """The split clean table, its training folds and the label universe of train and test."""
+    """The split clean table, its training folds (built on first use) and the label universe."""
     split: DataFrame
-    folds: DataFrame
     features: list[str]
     labels: list[int]
     seed: int
     n_folds: int
     pca_counts: dict = field(default_factory=dict)
+    _folds: DataFrame | None = None
+
+    @property
+    def folds(self) -> DataFrame:
+        if self._folds is None:
+            train = self.split.filter(F.col("partition") == "train")
+            self._folds = SP.stratified_kfold(train, LABEL, self.n_folds, self.seed).checkpoint(eager=True)
+        return self._folds
 
 
 def prepare(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_folds: int = DEFAULT_FOLDS,
             test_size: float = 0.2) -> Prepared:
     result = clean_table(spark, data_dir)
     split = SP.stratified_split(result.table, LABEL, test_size, seed).checkpoint(eager=True)
-    folds = SP.stratified_kfold(split.filter(F.col("partition") == "train"), LABEL, n_folds, seed) \
-        .checkpoint(eager=True)
     labels = sorted(r[0] for r in split.select(LABEL).distinct().collect())
-    return Prepared(split, folds, list(result.features), labels, seed, n_folds)
+    return Prepared(split, list(result.features), labels, seed, n_folds)
 
 
 def selected_components(prep: Prepared, scaler: str, threshold: float = 0.99) -> int:
