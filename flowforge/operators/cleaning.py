@@ -264,11 +264,7 @@ def label_codes(df: DataFrame, label_col: str, id_col: str = "row_id", pinned: s
               .agg(F.count(F.lit(1)).alias("rows"), F.min(id_col).alias("_first")))
     pin = F.lit(False) if pinned is None else (F.col(label_col) == F.lit(pinned))
     order = Window.orderBy(pin.desc(), F.col("rows").desc(), F.col("_first").asc())
-    has_pin = pin.cast("int")
-    coded = counts.withColumn("_pin", has_pin).withColumn("_pos", F.row_number().over(order) - 1)
-    any_pin = F.max("_pin").over(Window.partitionBy())
-    coded = coded.withColumn("encoded_label",
-                             F.when(F.col("_pin") == 1, 0).otherwise(F.col("_pos") + 1 - any_pin).cast("int"))
+    coded = counts.withColumn("encoded_label", (F.row_number().over(order) - 1).cast("int"))
     return coded.select(F.col(label_col).alias("original_label"), "encoded_label", F.col("rows").cast("bigint"))
 
 
