@@ -12,6 +12,7 @@ folds, neighbour joins) start from a short lineage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass, field
 
@@ -193,8 +194,51 @@ def write_clean_outputs(result: CleanResult, output_dir: str) -> None:
         df.write.mode("overwrite").parquet(os.path.join(output_dir, name))
 
 
+# Bumped whenever the clean job's rules change, so outputs written by earlier rules are never reused.
+OUTPUT_FORMAT = 3
+
+REPORTS = ("steps", "removed_columns", "label_mapping", "null_summary", "class_distribution", "imputation",
+           "correlation", "string_codes")
+
+
+def _materialized_dir(spark: SparkSession, data_dir: str, downsample: bool) -> str:
+    """Folder in the shared checkpoint folder for the clean outputs of this exact input file."""
+    source = os.path.abspath(os.path.join(data_dir, "flow_records.parquet"))
+    stat = os.stat(source)
+    ident = f"{OUTPUT_FORMAT}|{source}|{stat.st_size}|{stat.st_mtime_ns}|{downsample}"
+    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
+    return os.path.join(ensure_checkpoint_dir(spark), f"clean-{key}")
+
+
+def _read_materialized(spark: SparkSession, folder: str) -> CleanResult:
+    tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in ("table", *REPORTS)}
+    meta = spark.read.json(os.path.join(folder, "meta")).first().asDict()
+    features = [c for c in tables["table"].columns if c not in ("row_id", LABEL)]
+    return CleanResult(table=tables["table"], steps=tables["steps"], removed_columns=tables["removed_columns"],
+                       label_mapping=tables["label_mapping"], null_summary=tables["null_summary"],
+                       class_distribution=tables["class_distribution"], imputation=tables["imputation"],
+                       correlation=tables["correlation"], string_codes=tables["string_codes"],
+                       constant_columns=list(meta.get("constant_columns") or []), features=features,
+                       dropped_class=None if meta.get("dropped_class") is None else int(meta["dropped_class"]))
+
+
 def clean_table(spark: SparkSession, data_dir: str, downsample: bool = False) -> CleanResult:
-    return clean_flows(read_table(spark, data_dir, "flow_records"), downsample=downsample)
+    """The clean job's outputs for data_dir, computed once and written to the shared checkpoint folder.
+
+    Later jobs over the same input file (same path, size and modification time) read the written clean
+    table and reports instead of cleaning again; reading the written table also cuts the lineage.
+    """
+    folder = _materialized_dir(spark, data_dir, downsample)
+    if os.path.exists(os.path.join(folder, "meta", "_SUCCESS")):
+        return _read_materialized(spark, folder)
+    result = clean_flows(read_table(spark, data_dir, "flow_records"), downsample=downsample, checkpoint=False)
+    result.table.write.mode("overwrite").parquet(os.path.join(folder, "table"))
+    for name in REPORTS:
+        getattr(result, name).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
+    spark.createDataFrame([(result.constant_columns, result.dropped_class)],
+                          "constant_columns array<string>, dropped_class int") \
+        .coalesce(1).write.mode("overwrite").json(os.path.join(folder, "meta"))
+    return _read_materialized(spark, folder)
 
 
 def clean_flow_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
