@@ -238,41 +238,44 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
     return (partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k))
 
 
-def knn_votes(neighbors: DataFrame, k: int, weights: str = "distance") -> DataFrame:
-    """(query_id, label, share): each class's vote share among a query's first k neighbours.
+def knn_votes(neighbors: DataFrame, k: int | None = None, weights: str = "distance",
+              group_cols: tuple = ()) -> DataFrame:
+    """(group..., query_id, label, share): each class's vote share among a query's first k neighbours.
 
     Distance weighting gives weight 1/distance; if any of the k neighbours is at distance 0, only those
-    vote, equally. Uniform weighting gives every neighbour weight 1.
+    vote, equally. Uniform weighting gives every neighbour weight 1. With k None the caller has already
+    kept each query's neighbours (for example per grid point, with group_cols naming the point).
     """
     if weights not in ("distance", "uniform"):
         raise ValueError(f"unknown weights {weights!r}; expected 'distance' or 'uniform'")
-    nb = neighbors.filter(F.col("rank") <= k)
+    g = list(group_cols)
+    nb = neighbors if k is None else neighbors.filter(F.col("rank") <= k)
     if weights == "uniform":
-        w = F.lit(1.0)
-        nb = nb.withColumn("_w", w)
+        nb = nb.withColumn("_w", F.lit(1.0))
     else:
-        has_zero = F.max((F.col("distance") == 0).cast("int")).over(Window.partitionBy("query_id"))
+        has_zero = F.max((F.col("distance") == 0).cast("int")).over(Window.partitionBy(*g, "query_id"))
         nb = nb.withColumn("_z", has_zero).withColumn(
             "_w", F.when(F.col("_z") == 1, F.when(F.col("distance") == 0, 1.0).otherwise(0.0))
             .otherwise(1.0 / F.col("distance")))
-    per = nb.groupBy("query_id", F.col("train_label").alias("label")).agg(F.sum("_w").alias("_v"))
-    total = F.sum("_v").over(Window.partitionBy("query_id"))
+    per = nb.groupBy(*g, "query_id", F.col("train_label").alias("label")).agg(F.sum("_w").alias("_v"))
+    total = F.sum("_v").over(Window.partitionBy(*g, "query_id"))
     return per.withColumn("share", F.col("_v") / total).drop("_v")
 
 
-def knn_predict(votes: DataFrame) -> DataFrame:
-    """(query_id, predicted_label, probability): the largest share, ties to the smallest label."""
+def knn_predict(votes: DataFrame, group_cols: tuple = ()) -> DataFrame:
+    """(group..., query_id, predicted_label, probability): the largest share, ties to the smallest label."""
     best = F.max_by(F.struct("share", F.col("label").alias("lab")),
                     F.struct(F.col("share"), (-F.col("label")).alias("neg")))
-    return (votes.groupBy("query_id").agg(best.alias("_b"))
-            .select("query_id", F.col("_b.lab").cast("int").alias("predicted_label"),
+    return (votes.groupBy(*group_cols, "query_id").agg(best.alias("_b"))
+            .select(*group_cols, "query_id", F.col("_b.lab").cast("int").alias("predicted_label"),
                     F.col("_b.share").alias("probability")))
 
 
-def knn_class_shares(votes: DataFrame, classes: list[int]) -> DataFrame:
-    """(query_id, class, probability) for every class of the model's class list, zeros included."""
-    per_query = votes.groupBy("query_id").agg(
+def knn_class_shares(votes: DataFrame, classes: list[int], group_cols: tuple = ()) -> DataFrame:
+    """(group..., query_id, class, probability) for every class of the model's class list, zeros included."""
+    per_query = votes.groupBy(*group_cols, "query_id").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("label").cast("int"), F.col("share")))).alias("_m"))
-    return per_query.select("query_id", F.explode(F.array(*[F.lit(int(c)) for c in classes])).alias("class"), "_m") \
-        .select("query_id", F.col("class").cast("int"),
+    return per_query.select(*group_cols, "query_id",
+                            F.explode(F.array(*[F.lit(int(c)) for c in classes])).alias("class"), "_m") \
+        .select(*group_cols, "query_id", F.col("class").cast("int"),
                 F.coalesce(F.col("_m")[F.col("class")], F.lit(0.0)).alias("probability"))

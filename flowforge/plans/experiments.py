@@ -109,17 +109,24 @@ def score_candidates(spark: SparkSession, model: str, points: list[tuple[int, di
         kmax = max(pt["n_neighbors"] for _, pt in points)
         queries = val.select(F.col("row_id").alias("query_id"), "features")
         refs = train.select(F.col("_sid").alias("train_id"), F.col(LABEL).alias("label"), "features")
-        searches = {}
+        found = None
+        search_t = {}
         for metric in sorted({pt["metric"] for _, pt in points}):
             nb = NB.knn_join(queries, refs, kmax, metric).persist(StorageLevel.MEMORY_AND_DISK)
-            _, t = _timed(lambda nb=nb: nb.count())
-            searches[metric] = (nb, t)
+            _, search_t[metric] = _timed(lambda nb=nb: nb.count())
+            nb = nb.withColumn("_metric", F.lit(metric))
+            found = nb if found is None else found.unionByName(nb)
+        grid = spark.createDataFrame([(pid, pt["metric"], int(pt["n_neighbors"])) for pid, pt in points],
+                                     "param_id int, _metric string, _k int")
+        weights = {pt.get("weights", "distance") for _, pt in points}
+        if len(weights) != 1:
+            raise ValueError("one weighting per kNN grid")
+        chosen = found.join(F.broadcast(grid), "_metric").filter(F.col("rank") <= F.col("_k"))
+        votes = NB.knn_votes(chosen, None, weights.pop(), ("param_id",)).persist(StorageLevel.MEMORY_AND_DISK)
+        preds.append(NB.knn_predict(votes, ("param_id",)))
+        probs.append(NB.knn_class_shares(votes, classes, ("param_id",)))
         for pid, pt in points:
-            nb, t = searches[pt["metric"]]
-            votes = NB.knn_votes(nb, pt["n_neighbors"], pt.get("weights", "distance"))
-            preds.append(NB.knn_predict(votes).withColumn("param_id", F.lit(pid)))
-            probs.append(NB.knn_class_shares(votes, classes).withColumn("param_id", F.lit(pid)))
-            fit_times[pid], score_times[pid] = fit_t, t
+            fit_times[pid], score_times[pid] = fit_t, search_t[pt["metric"]]
     else:
         for pid, pt in points:
             if model == "logreg":
