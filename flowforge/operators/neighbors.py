@@ -31,8 +31,11 @@ BROADCAST_LIMIT = 8_000_000      # training values (rows x dims) allowed on the
 BLOCK_ROWS = 50_000              # rows per block on the blocked path
 
 
-QUERY_TILE = 512                 # query rows per tile inside a task
-TRAIN_TILE = 2048                # training rows per tile inside a task
+QUERY_TILE = 256                 # query rows per tile inside a task
+TRAIN_TILE = 2048                # training rows scored at once inside a task
+MAX_CENTRES = 512                # groups of the training index
+FLOAT32_MARGIN = 1e-5            # relative rounding bound of a float32-screened score
+FLOAT64_MARGIN = 1e-12           # relative rounding bound of a float64 score
 
 
 def _exact(Xq, Xt, metric, p):
@@ -44,104 +47,239 @@ def _exact(Xq, Xt, metric, p):
     return (diff ** p).sum(axis=-1) ** (1.0 / p)
 
 
-def _tile_scores(xq, xtT, metric, p):
-    """Exact Manhattan or Minkowski distances of a query tile to a training tile (features transposed)."""
-    out = np.zeros((xq.shape[0], xtT.shape[1]))
+def _loop_scores(xq, xtT, metric, p, dtype):
+    """Sum over features of |q - t| (Manhattan) or |q - t|^p, built in place one feature at a time."""
+    out = np.zeros((xq.shape[0], xtT.shape[1]), dtype)
+    tmp = np.empty_like(out)
     for j in range(xq.shape[1]):
-        diff = np.abs(xq[:, j, None] - xtT[j][None, :])
-        out += diff if metric == "manhattan" else diff ** p
-    return out if metric == "manhattan" else out ** (1.0 / p)
+        np.subtract(xq[:, j:j + 1], xtT[j:j + 1, :], out=tmp)
+        np.abs(tmp, out=tmp)
+        if metric != "manhattan":
+            np.power(tmp, p, out=tmp)
+        out += tmp
+    return out
 
 
-def local_topk(Xq, qids, Xt, tids, tlabels, k, metric="euclidean", p=2.0, exclude_self=False, farthest=False):
+def _distances(A, B, metric, p):
+    """Exact float64 distances between the rows of A and the rows of B."""
+    if metric == "euclidean":
+        sq = (A * A).sum(1)[:, None] + (B * B).sum(1)[None, :] - 2.0 * (A @ B.T)
+        return np.sqrt(np.maximum(sq, 0.0))
+    s = _loop_scores(A, np.ascontiguousarray(B.T), metric, p, np.float64)
+    return s if metric == "manhattan" else s ** (1.0 / p)
+
+
+class TrainingIndex:
+    """Training rows grouped around sampled centres, with each group's radius, for exact pruned search.
+
+    Scores are the squared distance (Euclidean), the distance (Manhattan) or the sum of p-th powers
+    (Minkowski). A group whose lower bound d(q, centre) - radius scores above a query's current k-th
+    score cannot hold any of its k nearest rows, so it is skipped; with clustered data most groups are.
+    Euclidean and Manhattan tiles are screened in float32 with a margin above its rounding error, and
+    surviving candidates are rescored exactly in float64, so results equal a brute-force search.
+    """
+
+    def __init__(self, X, tids, labels, metric="euclidean", p=2.0):
+        order = np.argsort(tids, kind="stable")
+        X, tids, labels = X[order], tids[order], labels[order]
+        n, d = X.shape
+        self.metric, self.p, self.n = metric, p, n
+        self.center = X.mean(axis=0) if n else np.zeros(d)
+        xc = X - self.center
+        m = int(min(MAX_CENTRES, max(1, math.isqrt(n) if n >= 4 * TRAIN_TILE else 1)))
+        assign = np.zeros(n, np.int64)
+        if m > 1:
+            centres = xc[np.linspace(0, n - 1, m).astype(np.int64)]
+            assign = self._nearest(xc, centres)
+            counts = np.bincount(assign, minlength=m)
+            sums = np.zeros((m, d))
+            np.add.at(sums, assign, xc)
+            filled = counts > 0
+            centres[filled] = sums[filled] / counts[filled, None]
+            assign = self._nearest(xc, centres)
+        else:
+            centres = np.zeros((1, d))
+        grp = np.argsort(assign, kind="stable")
+        self.X, self.ids, self.labels, self.xc = X[grp], tids[grp], labels[grp], xc[grp]
+        assign = assign[grp]
+        self.starts = np.searchsorted(assign, np.arange(m), side="left")
+        self.ends = np.searchsorted(assign, np.arange(m), side="right")
+        self.centres = centres
+        member = _exact(self.xc, centres[assign], metric, p) if n else np.empty(0)
+        self.radius = np.zeros(m)
+        np.maximum.at(self.radius, assign, member)
+        self.radius *= 1.0 + 1e-9
+        self.id_order = np.argsort(self.ids, kind="stable")
+        self.sorted_ids = self.ids[self.id_order]
+        # rows are scored relative to their own group's centre, so rounding margins stay local
+        local = self.xc - centres[assign] if n else self.xc
+        if metric == "euclidean":
+            x32 = local.astype(np.float32)
+            self.tn = (x32.astype(np.float64) ** 2).sum(axis=1)
+            self.tn32 = self.tn.astype(np.float32)
+            self.xtT = np.ascontiguousarray(-2.0 * x32.T)
+            self.tm = FLOAT32_MARGIN * self.tn
+        elif metric == "manhattan":
+            self.xtT = np.ascontiguousarray(local.T.astype(np.float32))
+            self.tm = FLOAT32_MARGIN * np.abs(local).sum(axis=1)
+        else:
+            self.xtT = np.ascontiguousarray(local.T)
+            self.tm = FLOAT64_MARGIN * (np.abs(local) ** p).sum(axis=1)
+        # rounding margin of a screened score: query term + training-row term, bounded per group
+        self.gm = np.zeros(m)
+        if n:
+            np.maximum.at(self.gm, assign, self.tm)
+
+    @staticmethod
+    def _nearest(x, centres):
+        x32, c32 = x.astype(np.float32), centres.astype(np.float32)
+        best = np.empty(len(x), np.int64)
+        cn = (c32 * c32).sum(axis=1)
+        for s in range(0, len(x), 8192):
+            best[s:s + 8192] = np.argmin(cn[None, :] - 2.0 * (x32[s:s + 8192] @ c32.T), axis=1)
+        return best
+
+    def _to_score(self, dist):
+        if self.metric == "euclidean":
+            return dist * dist
+        return dist if self.metric == "manhattan" else dist ** self.p
+
+    def _local_queries(self, xq, g):
+        """Queries relative to group g's centre (float32 when screened) and their rounding margins."""
+        xg = xq - self.centres[g]
+        if self.metric == "minkowski":
+            return xg, FLOAT64_MARGIN * (np.abs(xg) ** self.p).sum(axis=1) + 1e-300
+        xg = xg.astype(np.float32)
+        if self.metric == "euclidean":
+            qn = (xg.astype(np.float64) ** 2).sum(axis=1)
+            self._qn32 = qn.astype(np.float32)
+            return xg, FLOAT32_MARGIN * qn + 1e-12
+        return xg, FLOAT32_MARGIN * np.abs(xg).sum(axis=1, dtype=np.float64) + 1e-12
+
+    def _scores(self, xg, lo, hi):
+        if self.metric == "euclidean":
+            s = xg @ self.xtT[:, lo:hi]
+            s += self.tn32[lo:hi]
+            s += self._qn32[:, None]
+            return s
+        if self.metric == "manhattan":
+            return _loop_scores(xg, self.xtT[:, lo:hi], "manhattan", 1.0, np.float32)
+        return _loop_scores(xg, self.xtT[:, lo:hi], self.metric, self.p, np.float64)
+
+    def search(self, Xq, qids, k, exclude_self=False, farthest=False):
+        """Exact k nearest (or farthest) rows per query, ties to the lower training id.
+
+        Returns arrays (query_id, rank, train_id, train_label, distance).
+        """
+        empty = (np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32),
+                 np.empty(0))
+        nq, nt = Xq.shape[0], self.n
+        if nq == 0 or nt == 0 or k <= 0:
+            return empty
+        metric, p = self.metric, self.p
+        xq_all = Xq - self.center
+        m = len(self.starts)
+        prune = m > 1 and not farthest
+        qorder = np.argsort(self._nearest(xq_all, self.centres), kind="stable") if m > 1 else np.arange(nq)
+        self_pos = np.full(nq, -1, np.int64)
+        if exclude_self:
+            at = np.minimum(np.searchsorted(self.sorted_ids, qids), nt - 1)
+            found = self.sorted_ids[at] == qids
+            self_pos[found] = self.id_order[at[found]]
+        sign = -1.0 if farthest else 1.0
+        outs = []
+        for qs in range(0, nq, QUERY_TILE):
+            sel = qorder[qs:qs + QUERY_TILE]
+            xq, spos = xq_all[sel], self_pos[sel]
+            nqt = len(sel)
+            # pool: each query's best k rows so far with exact distances; thr: a bound on the k-th score
+            pool_r = np.empty(0, np.int64)
+            pool_c = np.empty(0, np.int64)
+            pool_d = np.empty(0)
+            start = np.full(nqt, np.inf)
+            if prune:
+                dqc = _distances(xq_all[sel], self.centres, metric, p)
+                lb_dist = dqc - self.radius[None, :]
+                lb_dist -= 1e-9 * (1.0 + np.abs(lb_dist))
+                lb = self._to_score(np.maximum(lb_dist, 0.0))
+                visit = np.argsort(lb.min(axis=0), kind="stable")
+                # any group holding enough rows bounds the k-th distance by d(q, centre) + radius
+                roomy = self.ends - self.starts >= k + (1 if exclude_self else 0)
+                if roomy.any():
+                    ub = (dqc[:, roomy] + self.radius[roomy][None, :]).min(axis=1)
+                    start = self._to_score(ub * (1.0 + 1e-9) + 1e-12)
+            else:
+                lb, visit = None, range(m)
+            thr = start.copy()
+            filled = np.zeros(nqt, bool)
+            for g in visit:
+                if prune:
+                    if lb[:, g].min() > thr.max():
+                        break
+                    act = np.nonzero(lb[:, g] <= thr)[0]
+                    if len(act) == 0:
+                        continue
+                else:
+                    act = np.arange(nqt)
+                xg, qm = self._local_queries(xq[act], g)
+                for lo in range(self.starts[g], self.ends[g], TRAIN_TILE):
+                    hi = min(lo + TRAIN_TILE, self.ends[g])
+                    width = hi - lo
+                    score = self._scores(xg, lo, hi)
+                    key = -score if farthest else score
+                    if exclude_self:
+                        inside = (spos[act] >= lo) & (spos[act] < hi)
+                        key[np.nonzero(inside)[0], spos[act][inside] - lo] = np.inf
+                    slack = qm + self.gm[g]
+                    bound = thr[act] + slack
+                    open_rows = ~filled[act]
+                    if open_rows.any() and width >= k:
+                        # this block's own k-th score also bounds a query whose pool is not yet full
+                        part = key[open_rows]
+                        kth = np.partition(part, k - 1, axis=1)[:, k - 1] if k < width else part.max(axis=1)
+                        bound[open_rows] = np.minimum(bound[open_rows], kth + 2.0 * slack[open_rows])
+                    hit_rows = np.nonzero(key.min(axis=1) <= bound)[0]
+                    if len(hit_rows) == 0:
+                        continue
+                    sub = key[hit_rows]
+                    hit = sub <= bound[hit_rows, None]
+                    if exclude_self:
+                        hit &= np.isfinite(sub)
+                    r, c = np.nonzero(hit)
+                    new_r = act[hit_rows[r]]
+                    # rescore the few screened hits exactly and keep each query's k best by (distance, id)
+                    pool_r = np.concatenate([pool_r, new_r])
+                    pool_c = np.concatenate([pool_c, c + lo])
+                    pool_d = np.concatenate([pool_d, _exact(Xq[sel[new_r]], self.X[c + lo], metric, p)])
+                    o = np.lexsort((self.ids[pool_c], sign * pool_d, pool_r))
+                    pool_r, pool_c, pool_d = pool_r[o], pool_c[o], pool_d[o]
+                    keep = np.arange(len(pool_r)) - np.searchsorted(pool_r, pool_r, side="left") < k
+                    pool_r, pool_c, pool_d = pool_r[keep], pool_c[keep], pool_d[keep]
+                    first = np.searchsorted(pool_r, np.arange(nqt), side="left")
+                    full = np.searchsorted(pool_r, np.arange(nqt), side="right") - first >= k
+                    kth = self._to_score(pool_d[first[full] + k - 1])
+                    filled = full
+                    thr = start.copy()
+                    thr[full] = np.minimum(thr[full], sign * kth + FLOAT64_MARGIN * kth + 1e-300)
+            if len(pool_r) == 0:
+                continue
+            rank = np.arange(len(pool_r)) - np.searchsorted(pool_r, pool_r, side="left")
+            outs.append((qids[sel[pool_r]], rank + 1, self.ids[pool_c], self.labels[pool_c], pool_d))
+        if not outs:
+            return empty
+        return tuple(np.concatenate([o[i] for o in outs]) for i in range(5))
+
+
+def local_topk(Xq, qids, Xt, tids, tlabels, k, metric="euclidean", p=2.0, exclude_self=False, farthest=False,
+               index=None):
     """Exact k nearest (or farthest) training rows of each query row, ties to the lower training id.
 
-    Work runs on cache-sized tiles. Each (query tile, training tile) keeps every training row scoring at
-    or better than the tile's k-th best, so the union of tile survivors holds the true top k. For the
-    Euclidean metric tiles are screened in float32 with a margin above its rounding error, and the
-    survivors' distances are recomputed from differences in float64, so equal rows are exactly 0 apart.
+    Pass a prebuilt TrainingIndex to reuse it across query batches.
     Returns arrays (query_id, rank, train_id, train_label, distance).
     """
-    empty = (np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32),
-             np.empty(0))
-    nq, nt = Xq.shape[0], Xt.shape[0]
-    if nq == 0 or nt == 0 or k <= 0:
-        return empty
-    order = np.argsort(tids, kind="stable")
-    Xt, tids, tlabels = Xt[order], tids[order], tlabels[order]
-    sign = -1.0 if farthest else 1.0
-    euclid = metric == "euclidean"
-    if euclid:
-        center = Xt.mean(axis=0)
-        xq_all = (Xq - center).astype(np.float32)
-        xt_all = (Xt - center).astype(np.float32)
-        qn_all = (xq_all.astype(np.float64) ** 2).sum(axis=1)
-        tn_all = (xt_all.astype(np.float64) ** 2).sum(axis=1)
-        tn32_all = tn_all.astype(np.float32)
-        xtT_all = np.ascontiguousarray(-2.0 * xt_all.T)
-    else:
-        xq_all, xtT_all = Xq, np.ascontiguousarray(Xt.T)
-        qn_all = tn_all = None
-    outs = []
-    for qs in range(0, nq, QUERY_TILE):
-        xq = xq_all[qs:qs + QUERY_TILE]
-        qi = qids[qs:qs + QUERY_TILE]
-        nqt = len(qi)
-        thr = np.full(nqt, np.inf)
-        pool_r = np.empty(0, np.int64)
-        pool_c = np.empty(0, np.int64)
-        pool_s = np.empty(0)
-        for ts in range(0, nt, TRAIN_TILE):
-            xtT = xtT_all[:, ts:ts + TRAIN_TILE]
-            width = xtT.shape[1]
-            if euclid:
-                # squared distance minus the query's own norm: |t|^2 - 2 q.t, one product and one add
-                qn = qn_all[qs:qs + QUERY_TILE]
-                score = xq @ xtT
-                score += tn32_all[ts:ts + TRAIN_TILE]
-                margin = (1e-5 * (qn + tn_all.max()) + 1e-12)[:, None]
-            else:
-                score = _tile_scores(xq, xtT, metric, p)
-                margin = np.zeros((nqt, 1))
-            key = -score if farthest else score
-            if exclude_self:
-                key = np.where(qi[:, None] == tids[None, ts:ts + width], np.inf, key)
-            if np.isinf(thr).any():
-                kk = min(k, width)
-                kth = np.partition(key, kk - 1, axis=1)[:, kk - 1] if kk < width else key.max(axis=1)
-                bound = np.where(np.isinf(thr), kth, thr)
-            else:
-                bound = thr
-            hit = key <= bound[:, None] + margin
-            if exclude_self:
-                hit &= np.isfinite(key)
-            r, c = np.nonzero(hit)
-            pool_r = np.concatenate([pool_r, r])
-            pool_c = np.concatenate([pool_c, c + ts])
-            pool_s = np.concatenate([pool_s, key[r, c].astype(np.float64)])
-            o = np.lexsort((pool_s, pool_r))
-            pool_r, pool_c, pool_s = pool_r[o], pool_c[o], pool_s[o]
-            first = np.searchsorted(pool_r, np.arange(nqt), side="left")
-            count = np.searchsorted(pool_r, np.arange(nqt), side="right") - first
-            full = count >= k
-            thr = np.full(nqt, np.inf)
-            thr[full] = pool_s[first[full] + k - 1]
-            keep = pool_s <= thr[pool_r] + margin[pool_r, 0]
-            pool_r, pool_c, pool_s = pool_r[keep], pool_c[keep], pool_s[keep]
-        rows, cols = pool_r, pool_c
-        if len(rows) == 0:
-            continue
-        dist = _exact(Xq[qs + rows], Xt[cols], metric, p)
-        srt = np.lexsort((cols, sign * dist, rows))
-        rows, cols, dist = rows[srt], cols[srt], dist[srt]
-        first = np.searchsorted(rows, rows, side="left")
-        rank = np.arange(len(rows)) - first
-        keep = rank < k
-        rows, cols, dist, rank = rows[keep], cols[keep], dist[keep], rank[keep]
-        outs.append((qi[rows], rank + 1, tids[cols], tlabels[cols], dist))
-    if not outs:
-        return empty
-    return tuple(np.concatenate([o[i] for o in outs]) for i in range(5))
+    if index is None:
+        index = TrainingIndex(Xt, tids, tlabels, metric, p)
+    return index.search(Xq, qids, k, exclude_self, farthest)
 
 
 def _frame(result):
@@ -194,19 +332,27 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
 
         def search(batches):
             b_tids, b_labs, b_X, b_groups = shared.value
+            indexes = {}
+
+            def index_for(gv):
+                # one index per task and group, reused by every batch of the partition
+                if gv not in indexes:
+                    tm = slice(None) if group is None else b_groups == gv
+                    indexes[gv] = TrainingIndex(b_X[tm], b_tids[tm], b_labs[tm], metric, p)
+                return indexes[gv]
+
             for pdf in batches:
                 if len(pdf) == 0:
                     continue
                 Xq = _matrix(pdf["_x"])
                 qids = pdf["_qid"].to_numpy(np.int64)
                 if group is None:
-                    yield _frame(local_topk(Xq, qids, b_X, b_tids, b_labs, k, metric, p, exclude_self, farthest))
+                    yield _frame(index_for(None).search(Xq, qids, k, exclude_self, farthest))
                     continue
                 qg = pdf[group].to_numpy(object)
                 for gv in pd.unique(qg):
-                    qm, tm = qg == gv, b_groups == gv
-                    yield _frame(local_topk(Xq[qm], qids[qm], b_X[tm], b_tids[tm], b_labs[tm], k, metric, p,
-                                            exclude_self, farthest))
+                    qm = qg == gv
+                    yield _frame(index_for(gv).search(Xq[qm], qids[qm], k, exclude_self, farthest))
 
         parallel = spark.sparkContext.defaultParallelism
         if q.rdd.getNumPartitions() < parallel:

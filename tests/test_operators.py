@@ -219,6 +219,31 @@ def test_knn_join_matches_brute_force(spark, metric, limit):
         assert all(abs(a[2] - b[0]) < 1e-12 for a, b in zip(mine, expect))
 
 
+@pytest.mark.parametrize("metric,p", [("euclidean", 2.0), ("manhattan", 1.0), ("minkowski", 3.0)])
+@pytest.mark.parametrize("exclude_self,farthest", [(False, False), (True, False), (False, True)])
+def test_training_index_matches_brute_force(metric, p, exclude_self, farthest):
+    # clustered rows on an integer grid: many exact ties and repeated rows, enough rows to use groups
+    rng = np.random.default_rng(11)
+    centres = rng.integers(0, 20, size=(25, 5)).astype(float)
+    train = centres[rng.integers(0, 25, 9000)] + rng.integers(-1, 2, size=(9000, 5))
+    tids = rng.permutation(9000).astype(np.int64) * 3
+    labels = rng.integers(0, 4, 9000).astype(np.int32)
+    query = np.vstack([train[:40], centres[rng.integers(0, 25, 40)] + rng.normal(0, 1.5, (40, 5))])
+    qids = np.concatenate([tids[:40], np.arange(40) * 3 + 1]).astype(np.int64)
+    index = neighbors.TrainingIndex(train, tids, labels, metric, p)
+    assert len(index.starts) > 1
+    q, rank, t, _, dist = index.search(query, qids, 4, exclude_self, farthest)
+    got = {}
+    for a, b, c, d in sorted(zip(q, rank, t, dist)):
+        got.setdefault(a, []).append((c, d))
+    for i in range(len(query)):
+        d = neighbors._exact(query[i], train, metric, p)
+        order = sorted((-d[j] if farthest else d[j], tids[j]) for j in range(len(train))
+                       if not (exclude_self and tids[j] == qids[i]))[:4]
+        assert [c for c, _ in got[qids[i]]] == [t for _, t in order]
+        assert all(abs(x - abs(y)) < 1e-12 for (_, x), (y, _) in zip(got[qids[i]], order))
+
+
 def test_knn_vote_example(spark):
     nb = spark.createDataFrame([(1, 1, 10, 0, 1.0), (1, 2, 11, 1, 2.0), (1, 3, 12, 1, 3.0),
                                 (0, 1, 10, 0, 0.0), (0, 2, 11, 1, 3.0), (0, 3, 12, 1, 4.0)],
