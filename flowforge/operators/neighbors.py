@@ -18,9 +18,10 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The kernels travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +35,7 @@ BLOCK_ROWS = 50_000              # rows per block on the blocked path
 QUERY_TILE = 256                 # query rows per tile inside a task
 TRAIN_TILE = 2048                # training rows scored at once inside a task
 MAX_CENTRES = 512                # groups of the training index
+MAX_ROUTED_CLUSTERS = 4096       # training clusters of the blocked join (centres are broadcast)
 FLOAT32_MARGIN = 1e-5            # relative rounding bound of a float32-screened score
 FLOAT64_MARGIN = 1e-12           # relative rounding bound of a float64 score
 
@@ -61,12 +63,15 @@ def _loop_scores(xq, xtT, metric, p, dtype):
 
 
 def _distances(A, B, metric, p):
-    """Exact float64 distances between the rows of A and the rows of B."""
+    """float64 distances between the rows of A and B, and a bound on their rounding error."""
     if metric == "euclidean":
-        sq = (A * A).sum(1)[:, None] + (B * B).sum(1)[None, :] - 2.0 * (A @ B.T)
-        return np.sqrt(np.maximum(sq, 0.0))
+        an, bn = (A * A).sum(1), (B * B).sum(1)
+        sq = an[:, None] + bn[None, :] - 2.0 * (A @ B.T)
+        err = 1e-6 * (np.sqrt(an)[:, None] + np.sqrt(bn)[None, :]) + 1e-12
+        return np.sqrt(np.maximum(sq, 0.0)), err
     s = _loop_scores(A, np.ascontiguousarray(B.T), metric, p, np.float64)
-    return s if metric == "manhattan" else s ** (1.0 / p)
+    d = s if metric == "manhattan" else s ** (1.0 / p)
+    return d, 1e-9 * (1.0 + d)
 
 
 class TrainingIndex:
@@ -198,15 +203,14 @@ class TrainingIndex:
             pool_d = np.empty(0)
             start = np.full(nqt, np.inf)
             if prune:
-                dqc = _distances(xq_all[sel], self.centres, metric, p)
-                lb_dist = dqc - self.radius[None, :]
-                lb_dist -= 1e-9 * (1.0 + np.abs(lb_dist))
+                dqc, err = _distances(xq_all[sel], self.centres, metric, p)
+                lb_dist = dqc - self.radius[None, :] - err
                 lb = self._to_score(np.maximum(lb_dist, 0.0))
                 visit = np.argsort(lb.min(axis=0), kind="stable")
                 # any group holding enough rows bounds the k-th distance by d(q, centre) + radius
                 roomy = self.ends - self.starts >= k + (1 if exclude_self else 0)
                 if roomy.any():
-                    ub = (dqc[:, roomy] + self.radius[roomy][None, :]).min(axis=1)
+                    ub = (dqc[:, roomy] + err[:, roomy] + self.radius[roomy][None, :]).min(axis=1)
                     start = self._to_score(ub * (1.0 + 1e-9) + 1e-12)
             else:
                 lb, visit = None, range(m)
@@ -362,11 +366,20 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
     n_query = q.count()
     bq = max(1, math.ceil(n_query / block_rows))
     bt = max(1, math.ceil(n_train / block_rows))
+    if bt > 1 and group is None and not farthest:
+        return _routed_join(q, t, n_train, bq, bt, k, metric, p, exclude_self, block_rows)
     qb = (q.withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(bq)).cast("int"))
           .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))))
     tb = (t.withColumn("_tb", F.pmod(F.xxhash64("_tid"), F.lit(bt)).cast("int"))
           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
+    partial = _pair_blocks(qb, tb, [*g, "_qb", "_tb"], k, metric, p, exclude_self, farthest)
+    if bt == 1:
+        return partial
+    return _merge_blocks(partial, k, farthest)
 
+
+def _pair_blocks(qb, tb, keys, k, metric, p, exclude_self, farthest):
+    """Each query block meets each training block with the same keys; at most k rows per query leave."""
     def pair(qpdf, tpdf):
         if len(qpdf) == 0 or len(tpdf) == 0:
             return _frame(local_topk(np.empty((0, 0)), np.empty(0, np.int64), np.empty((0, 0)),
@@ -375,13 +388,83 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
                                  tpdf["_tid"].to_numpy(np.int64), tpdf["_lab"].to_numpy(np.int32), k, metric, p,
                                  exclude_self, farthest))
 
-    keys = [*g, "_qb", "_tb"]
-    partial = qb.groupBy(*keys).cogroup(tb.groupBy(*keys)).applyInPandas(pair, NEIGHBOR_SCHEMA)
-    if bt == 1:
-        return partial
+    return qb.groupBy(*keys).cogroup(tb.groupBy(*keys)).applyInPandas(pair, NEIGHBOR_SCHEMA)
+
+
+def _merge_blocks(partial, k, farthest):
     dist_order = F.col("distance").desc() if farthest else F.col("distance").asc()
     w = Window.partitionBy("query_id").orderBy(dist_order, F.col("train_id").asc())
-    return (partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k))
+    return partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+
+
+def _routed_join(q, t, n_train, bq, bt, k, metric, p, exclude_self, block_rows, seed=17):
+    """Blocked search that sends each query only to the training clusters that can hold its neighbours.
+
+    Training rows go to the nearest of at most MAX_ROUTED_CLUSTERS centres drawn from a seeded sample;
+    each cluster's radius and size come from one aggregation. A cluster larger than a block is split into
+    hashed sub-blocks, so a hot cluster is spread over many tasks. A query is sent to every cluster whose
+    lower bound d(q, centre) - radius is within an upper bound of its k-th distance (the nearest cluster
+    holding at least k rows bounds it by d(q, centre) + radius), so no true neighbour is ever missed.
+    """
+    spark = q.sparkSession
+    m = min(bt, MAX_ROUTED_CLUSTERS)
+    frac = min(1.0, 4.0 * m / n_train)
+    drawn = [r[0] for r in t.sample(False, frac, seed).select("_x").limit(4 * m).collect()]
+    if len(drawn) < 2:
+        drawn = [r[0] for r in t.select("_x").limit(m).collect()]
+    pool = np.asarray(drawn, dtype=np.float64)
+    centres = pool[np.linspace(0, len(pool) - 1, min(m, len(pool))).astype(np.int64)]
+    shared = spark.sparkContext.broadcast(centres)
+
+    def assign(batches):
+        cs = shared.value
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = _matrix(pdf["_x"])
+            near = TrainingIndex._nearest(X, cs)
+            yield pdf.assign(_cl=near.astype(np.int32), _r=_exact(X, cs[near], metric, p))
+
+    assigned = t.mapInPandas(assign, T.StructType([*t.schema.fields, T.StructField("_cl", T.IntegerType()),
+                                                   T.StructField("_r", T.DoubleType())]))
+    assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    radius = np.full(len(centres), -np.inf)
+    count = np.zeros(len(centres), np.int64)
+    for r in assigned.groupBy("_cl").agg(F.max("_r").alias("r"), F.count(F.lit(1)).alias("n")).collect():
+        radius[r["_cl"]] = r["r"] * (1.0 + 1e-9)
+        count[r["_cl"]] = r["n"]
+    subs = np.maximum(1, -(-count // block_rows))
+    limits = spark.sparkContext.broadcast((radius, count))
+    need = k + (1 if exclude_self else 0)
+
+    def route(batches):
+        rad, cnt = limits.value
+        cs = shared.value
+        filled = cnt > 0
+        roomy = cnt >= need
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = _matrix(pdf["_x"])
+            dqc, err = _distances(X, cs, metric, p)
+            lb = np.where(filled[None, :], dqc - err - np.where(filled, rad, 0.0)[None, :], np.inf)
+            if roomy.any():
+                ub = (dqc[:, roomy] + err[:, roomy] + rad[roomy][None, :]).min(axis=1)
+            else:
+                ub = np.full(len(pdf), np.inf)
+            qi, ci = np.nonzero(lb <= ub[:, None])
+            out = pdf.iloc[qi].reset_index(drop=True)
+            yield out.assign(_cl=ci.astype(np.int32))
+
+    sub_count = F.array(*[F.lit(int(s)) for s in subs])
+    qb = (q.mapInPandas(route, T.StructType([*q.schema.fields, T.StructField("_cl", T.IntegerType())]))
+          .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(bq)).cast("int"))
+          .withColumn("_sub", F.explode(F.sequence(F.lit(0), sub_count[F.col("_cl")] - 1))))
+    tb = (assigned.drop("_r")
+          .withColumn("_sub", F.pmod(F.xxhash64("_tid"), sub_count[F.col("_cl")]).cast("int"))
+          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
+    partial = _pair_blocks(qb, tb, ["_qb", "_cl", "_sub"], k, metric, p, exclude_self, False)
+    return _merge_blocks(partial, k, False)
 
 
 def knn_votes(neighbors: DataFrame, k: int | None = None, weights: str = "distance",

@@ -244,6 +244,27 @@ def test_training_index_matches_brute_force(metric, p, exclude_self, farthest):
         assert all(abs(x - abs(y)) < 1e-12 for (_, x), (y, _) in zip(got[qids[i]], order))
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_routed_knn_join_with_hot_spot(spark, metric):
+    # a third of the training rows are copies of one point, so one cluster is far larger than a block
+    rng = np.random.default_rng(23)
+    spread = rng.integers(0, 30, size=(1200, 4)).astype(float)
+    train = np.vstack([spread, np.tile([[5.0, 5.0, 5.0, 5.0]], (600, 1))])
+    ids = np.arange(len(train)) * 2 + 1
+    tdf = spark.createDataFrame([(int(ids[i]), int(i % 3), train[i].tolist()) for i in range(len(train))],
+                                "train_id bigint, label int, features array<double>")
+    qdf = tdf.select(F.col("train_id").alias("query_id"), "features")
+    got = neighbors.knn_join(qdf, tdf, 3, metric, exclude_self=True, broadcast_limit=0, block_rows=100).collect()
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r["query_id"], []).append((r["rank"], r["train_id"]))
+    assert len(by_q) == len(train)
+    for i in range(0, len(train), 7):
+        d = neighbors._exact(train[i], train, metric, 2.0)
+        expect = [t for _, t in sorted((d[j], ids[j]) for j in range(len(train)) if j != i)[:3]]
+        assert [t for _, t in sorted(by_q[ids[i]])] == expect
+
+
 def test_knn_vote_example(spark):
     nb = spark.createDataFrame([(1, 1, 10, 0, 1.0), (1, 2, 11, 1, 2.0), (1, 3, 12, 1, 3.0),
                                 (0, 1, 10, 0, 0.0), (0, 2, 11, 1, 3.0), (0, 3, 12, 1, 4.0)],
