@@ -404,7 +404,9 @@ def _routed_join(q, t, n_train, bq, bt, k, metric, p, exclude_self, block_rows,
     each cluster's radius and size come from one aggregation. A cluster larger than a block is split into
     hashed sub-blocks, so a hot cluster is spread over many tasks. A query is sent to every cluster whose
     lower bound d(q, centre) - radius is within an upper bound of its k-th distance (the nearest cluster
-    holding at least k rows bounds it by d(q, centre) + radius), so no true neighbour is ever missed.
+    holding at least k rows bounds it by d(q, centre) + radius, and the centres, being distinct training
+    rows, bound it by the k-th nearest centre), so no true neighbour is ever missed. Self-exclusion asks
+    for one row more.
     """
     spark = q.sparkSession
     m = min(bt, MAX_ROUTED_CLUSTERS)
@@ -452,6 +454,9 @@ def _routed_join(q, t, n_train, bq, bt, k, metric, p, exclude_self, block_rows,
                 ub = (dqc[:, roomy] + err[:, roomy] + rad[roomy][None, :]).min(axis=1)
             else:
                 ub = np.full(len(pdf), np.inf)
+            if len(cs) >= need:
+                # the centres are distinct training rows: the need-th nearest of them bounds the k-th distance
+                ub = np.minimum(ub, np.partition(dqc + err, need - 1, axis=1)[:, need - 1])
             qi, ci = np.nonzero(lb <= ub[:, None])
             out = pdf.iloc[qi].reset_index(drop=True)
             yield out.assign(_cl=ci.astype(np.int32))
