@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 4096
 SHINGLE_WORDS = 5
 BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -31,11 +32,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges [first, last) of about `limit` bytes each; one longer row is a range of its own."""
+    """Row ranges [first, last) of at most SLICE_ROWS rows and about `limit` bytes; a longer row is alone."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), rows)
+        last = min(max(last, first + 1), first + SLICE_ROWS, rows)
         yield first, last
         first = last
 
