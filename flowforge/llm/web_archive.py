@@ -111,3 +111,17 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archive(read_table(spark, data_dir, "pages"), folder)
     return read_records(spark, folder).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+ARCHIVE_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), owned AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_page FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN payload_bytes >= 100 AND page_id IS DISTINCT FROM first_page THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN payload_bytes >= 100 AND page_id IS DISTINCT FROM first_page THEN first_page END AS refers_to
+FROM owned
+"""
