@@ -1,7 +1,7 @@
 """Vectorised hashing of text columns inside tasks.
 
 A text column of an Arrow batch is one byte buffer with offsets. The helpers here work on slices of that
-buffer of a few megabytes, so a task's memory does not depend on the batch or on the table, and give the
+buffer of half a megabyte, so a task's memory does not depend on the batch or on the table, and give the
 hash of any substring from running sums instead of a loop over words or positions.
 """
 
@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 4096
 SHINGLE_WORDS = 5
 BASE = 0x9E3779B97F4A7C15
@@ -21,7 +21,11 @@ WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of a string or binary column and the len + 1 offsets of its rows; null rows are empty."""
+    """Bytes of a string or binary column and the len + 1 offsets of its rows; null rows are empty.
+
+    Memory of earlier batches is given back first, as Python workers share their executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
