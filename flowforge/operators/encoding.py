@@ -7,44 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
 
+def one_hot_long(df: DataFrame, columns: Sequence[str], id_col: str = "row_id") -> DataFrame:
+    """(row_id, column, level, flag) for every row and every level of each column; null is false everywhere.
 
-def column_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-null values of each column; more than max_levels is an error."""
+    The levels stay a table of their own, of any size: Spark broadcasts it only while it is small.
+    """
     if not columns:
-        return {}
-    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
-                                          for c in columns])).alias("_p")).select("_p.c", "_p.v")
-    distinct = pairs.filter(F.col("v").isNotNull()).distinct()
-    sizes = dict((r[0], r[1]) for r in distinct.groupBy("c").count().collect())
-    too_many = [c for c, n in sizes.items() if n > max_levels]
-    if too_many:
-        raise ValueError(f"columns with more than {max_levels} levels cannot be one-hot encoded: {too_many}")
-    levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in distinct.collect():
-        levels[r[0]].append(r[1])
-    return {c: sorted(v) for c, v in levels.items()}
-
-
-def one_hot_long(df: DataFrame, columns: Sequence[str], id_col: str = "row_id") -> DataFrame:
-    """(row_id, column, level, flag) for every row and every level of each column; null is false everywhere."""
-    levels = column_levels(df, columns)
-    items = [F.struct(F.lit(c).alias("column"), F.lit(lv).alias("level"),
-                      F.coalesce(F.col(c).cast("string") == F.lit(lv), F.lit(False)).alias("flag"))
-             for c in columns for lv in levels[c]]
-    if not items:
         return df.sparkSession.createDataFrame([], f"{id_col} bigint, column string, level string, flag boolean")
-    return df.select(id_col, F.explode(F.array(*items)).alias("_o")).select(id_col, "_o.column", "_o.level", "_o.flag")
-
-
-def one_hot_wide(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column replaced by boolean columns <column>_<level>, levels sorted, none dropped."""
-    levels = column_levels(df, columns)
-    keep = [F.col(c) for c in df.columns if c not in columns]
-    flags = [F.coalesce(F.col(c).cast("string") == F.lit(lv), F.lit(False)).alias(f"{c}_{lv}")
-             for c in columns for lv in levels[c]]
-    return df.select(*keep, *flags)
+    text = [F.col(c).cast("string") for c in columns]
+    levels = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), v.alias("level"))
+                                            for c, v in zip(columns, text)])).alias("_l"))
+              .select("_l.*").filter(F.col("level").isNotNull()).distinct())
+    values = F.create_map(*[part for c, v in zip(columns, text) for part in (F.lit(c), v)])
+    return (df.select(id_col, values.alias("_values")).crossJoin(levels)
+            .select(id_col, "column", "level",
+                    F.coalesce(F.col("_values")[F.col("column")] == F.col("level"), F.lit(False)).alias("flag")))
 
 
 def parse_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

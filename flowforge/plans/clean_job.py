@@ -17,6 +17,7 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,18 +202,31 @@ REPORTS = ("steps", "removed_columns", "label_mapping", "null_summary", "class_d
            "correlation", "string_codes")
 
 
+META = "constant_columns array<string>, dropped_class int"
+
+
 def _materialized_dir(spark: SparkSession, data_dir: str, downsample: bool) -> str:
-    """Folder in the shared checkpoint folder for the clean outputs of this exact input file."""
-    source = os.path.abspath(os.path.join(data_dir, "flow_records.parquet"))
-    stat = os.stat(source)
-    ident = f"{OUTPUT_FORMAT}|{source}|{stat.st_size}|{stat.st_mtime_ns}|{downsample}"
-    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
+    """Folder in the shared checkpoint folder for the clean outputs of exactly these input files."""
+    source = os.path.join(data_dir, "flow_records.parquet")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    key = hashlib.sha1(f"{OUTPUT_FORMAT}|{source}|{state[0]}|{state[1]}|{downsample}".encode()).hexdigest()[:16]
     return os.path.join(ensure_checkpoint_dir(spark), f"clean-{key}")
 
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the table that is written last is there."""
+    try:
+        return not spark.read.schema(META).json(os.path.join(folder, "meta")).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def _read_materialized(spark: SparkSession, folder: str) -> CleanResult:
     tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in ("table", *REPORTS)}
-    meta = spark.read.json(os.path.join(folder, "meta")).first().asDict()
+    meta = spark.read.schema(META).json(os.path.join(folder, "meta")).first().asDict()
     features = [c for c in tables["table"].columns if c not in ("row_id", LABEL)]
     return CleanResult(table=tables["table"], steps=tables["steps"], removed_columns=tables["removed_columns"],
                        label_mapping=tables["label_mapping"], null_summary=tables["null_summary"],
@@ -225,19 +239,17 @@ def _read_materialized(spark: SparkSession, folder: str) -> CleanResult:
 def clean_table(spark: SparkSession, data_dir: str, downsample: bool = False) -> CleanResult:
     """The clean job's outputs for data_dir, computed once and written to the shared checkpoint folder.
 
-    Later jobs over the same input file (same path, size and modification time) read the written clean
+    Later jobs over the same input files (same paths, sizes and modification times) read the written clean
     table and reports instead of cleaning again; reading the written table also cuts the lineage.
     """
     folder = _materialized_dir(spark, data_dir, downsample)
-    if os.path.exists(os.path.join(folder, "meta", "_SUCCESS")):
+    if _is_complete(spark, folder):
         return _read_materialized(spark, folder)
     result = clean_flows(read_table(spark, data_dir, "flow_records"), downsample=downsample, checkpoint=False)
     result.table.write.mode("overwrite").parquet(os.path.join(folder, "table"))
     for name in REPORTS:
-        getattr(result, name).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
-    spark.createDataFrame([(result.constant_columns, result.dropped_class)],
-                          "constant_columns array<string>, dropped_class int") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(folder, "meta"))
+        getattr(result, name).write.mode("overwrite").parquet(os.path.join(folder, name))
+    spark.createDataFrame([(result.constant_columns, result.dropped_class)], META).coalesce(1).write.mode("overwrite").json(os.path.join(folder, "meta"))
     return _read_materialized(spark, folder)
 
 

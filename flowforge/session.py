@@ -40,12 +40,18 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (spark.checkpoint.dir); set a fresh local one only when unset."""
+    """The session's shared checkpoint folder (spark.checkpoint.dir).
+
+    If it is unset, a local session gets a fresh local folder; on a cluster, whose executors could not share
+    one, that is an error.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="flowforge-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

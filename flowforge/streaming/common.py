@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from flowforge.session import scratch_dir
@@ -14,7 +15,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+            .parquet(path[:-1] + "[t]"))  # streams take a single file only by a pattern, which fits folders too
 
 
 def run_to_completion(df: DataFrame, sink_dir: str, checkpoint_dir: str, output_mode: str = "append",
@@ -36,6 +37,10 @@ def job_folders(spark: SparkSession, purpose: str, output_dir: str | None = None
 
 
 def read_batches(spark: SparkSession, sink_dir: str, schema: str | None = None) -> DataFrame:
-    if not os.path.exists(sink_dir) and schema:
+    """All batches written to sink_dir; an empty table of the given schema if there were none."""
+    try:
+        return spark.read.parquet(sink_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not schema:
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(sink_dir)
