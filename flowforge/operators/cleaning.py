@@ -156,10 +156,9 @@ def impute_by_class(df: DataFrame, label_col: str, feature_cols: Sequence[str],
         widened = [c for c in integral if probe[c]]
     out_cols = []
     for c in df.columns:
-        if c in nums:
+        if c in nums and (c in widened or c not in integral):
             v = F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}"))
-            out_cols.append((v if c in widened or not isinstance(types[c], T.IntegralType) else v.cast(types[c]))
-                            .cast("double" if c in widened else types[c]).alias(c))
+            out_cols.append(v.cast("double" if c in widened else types[c]).alias(c))
         else:
             out_cols.append(F.col(c))
     imputed = cand.filter("_ok").select(*out_cols)

@@ -80,9 +80,9 @@ def class_margins(counts: DataFrame, universe: DataFrame, group_cols: Sequence[s
 def summary_metrics(margins: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Accuracy, macro and weighted precision / recall / F1 / FPR / FNR, and MCC per group.
 
-    Macro precision, recall and F1 are plain means over labels seen in truth or prediction; macro FPR
-    and FNR are means over the whole universe; weighted ones are sum(metric * t) / N. MCC is computed in
-    double so N^2 products cannot overflow.
+    Macro metrics are plain means over the label universe, so a class that a fold never shows counts with
+    0 for precision, recall and F1; weighted ones are sum(metric * t) / N. MCC is computed in double so N^2
+    products cannot overflow.
     """
     g = list(group_cols)
     t = F.col("t").cast("double")
@@ -90,11 +90,8 @@ def summary_metrics(margins: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     aggs = [F.first("N").alias("rows"),
             F.sum("tp").alias("_tp"), F.sum(t * p).alias("_tp_cross"),
             F.sum(p * p).alias("_p2"), F.sum(t * t).alias("_t2")]
-    seen = (F.col("t") + F.col("p")) > 0
     for m in ("precision", "recall", "f1", "fpr", "fnr"):
-        # precision, recall and F1 average over labels seen in truth or prediction; FPR and FNR over all
-        aggs.append((F.avg(F.when(seen, F.col(m))) if m in ("precision", "recall", "f1") else F.avg(m))
-                    .alias(f"{m}_macro"))
+        aggs.append(F.avg(m).alias(f"{m}_macro"))
         aggs.append(F.sum(F.col(m) * t).alias(f"_{m}_w"))
     s = margins.groupBy(*g).agg(*aggs)
     n = F.col("rows").cast("double")

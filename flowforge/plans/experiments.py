@@ -132,8 +132,7 @@ def score_candidates(spark: SparkSession, model: str, points: list[tuple[int, di
             if model == "logreg":
                 fitted, fit_t = _timed(lambda pt=pt: fit_logreg(train, pt["C"], classes=classes))
             elif model == "mlp":
-                fitted, fit_t = _timed(lambda pt=pt: fit_mlp(train, pt["hidden_layer_sizes"], pt["alpha"], seed,
-                                                             classes=classes))
+                fitted, fit_t = _timed(lambda pt=pt: fit_mlp(train, pt["hidden_layer_sizes"], seed=seed, classes=classes))
             else:
                 raise ValueError(f"unknown model family {model!r}; expected one of {', '.join(MODELS)}")
             pred = fitted.predict(val).persist(StorageLevel.MEMORY_AND_DISK)

@@ -6,6 +6,8 @@ the scaled training rows (and the hold-out rows where it scores them).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ from flowforge.plans.clean_job import clean_table
 from flowforge.plans.experiments import FoldCache, Prepared, cross_validate, grid_search, prepare, \
     selected_components, transform_sides
 from flowforge.plans.grids import DEFAULT_TARGET, MODELS, SCALERS, STRATEGIES, SWEEP_MODEL, SWEEP_SIZES
+from flowforge.session import scratch_dir
 
 LABEL = "LABEL"
+log = logging.getLogger(__name__)
 
 
 def _sides(prep: Prepared, scaler: str = "standard", use_pca: bool = False):
@@ -141,7 +145,7 @@ def logreg_classify(spark: SparkSession, data_dir: str, C: float = 1.0, strategy
     return fit_logreg(train, C).predict(test)
 
 
-def mlp_classify(spark: SparkSession, data_dir: str, hidden: tuple = (100,), alpha: float = 0.0001,
+def mlp_classify(spark: SparkSession, data_dir: str, hidden: tuple = (100,), alpha: float | None = None,
                  strategy: str = "NONE", seed: int = 42) -> DataFrame:
     """Feed-forward network fitted on (rebalanced) standard-scaled training rows, hold-out predictions."""
     train, test = _rebalanced_train(spark, data_dir, strategy)
@@ -192,11 +196,20 @@ def enn_mode_filter(spark: SparkSession, data_dir: str, n_neighbors: int = 3) ->
 
 def rebalance_training_rows(spark: SparkSession, data_dir: str, strategy: str = "RUS_SMOTE_ENN",
                             target_n: int = DEFAULT_TARGET, seed: int = 42) -> DataFrame:
-    """Standard-scaled training rows after one named rebalancing strategy."""
+    """Standard-scaled training rows after one named rebalancing strategy.
+
+    The rows are written under the checkpoint folder, and the rows of every class before and after are logged.
+    """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {', '.join(STRATEGIES)}")
-    train, _ = _rebalanced_train(spark, data_dir, strategy, target_n, seed)
-    return train.select("row_id", LABEL, "synthetic", "features")
+    scaled, _ = _sides(prepare(spark, data_dir))
+    folder = scratch_dir(spark, "rebalanced")
+    (RB.rebalance(scaled, strategy, target_n, seed).select("row_id", LABEL, "synthetic", "features")
+     .write.parquet(folder))
+    train = spark.read.parquet(folder)
+    log.info("%s: rows by class %s before, %s after", strategy, dict(RB.class_counts(scaled, LABEL)),
+             dict(RB.class_counts(train, LABEL)))
+    return train
 
 
 def rebalance_spill_to_test(spark: SparkSession, data_dir: str, target_n: int = DEFAULT_TARGET,

@@ -50,7 +50,7 @@ def _cast(value, name: str, text_columns, double_columns):
 
 def ingest_lines(lines: DataFrame, text_columns=TEXT_COLUMNS, double_columns=DOUBLE_COLUMNS,
                  all_text: bool = False) -> Ingested:
-    """Parse every capture file into one table aligned by normalised column name."""
+    """Parse every capture file into one table aligned by normalised column name; empty fields are null."""
     headers = file_headers(lines)
     header_rows = headers.collect()
     if not header_rows:
@@ -77,7 +77,7 @@ def ingest_lines(lines: DataFrame, text_columns=TEXT_COLUMNS, double_columns=DOU
     for name in order:
         pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
-        cols.append((value if all_text else _cast(value, name, text_columns, double_columns)).alias(name))
+        cols.append(_cast(value, name, order if all_text else text_columns, double_columns).alias(name))
     return Ingested(ok.select(*cols), quarantined, headers)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flowforge.functions.draws import uniform_draw
 from flowforge.functions.ranking import rank_by_draw, top_n_per_group
-from flowforge.operators import analytics, cleaning, encoding, metrics, neighbors, pca, rebalancing, scaling, splitting
+from flowforge.operators import (analytics, cleaning, encoding, metrics, models, neighbors, pca, rebalancing,
+                                 scaling, splitting)
 from flowforge.sources.capture_csv import header_names, ingest_lines
 
 
@@ -33,6 +34,8 @@ def test_ingest_aligns_by_name_pads_short_and_quarantines_long(spark):
     assert [(r["file_name"], r["line_no"]) for r in out.quarantined.collect()] == [("a.csv", 4)]
     names = {r["raw_name"]: r for r in header_names(lines).collect()}
     assert names[" Alpha "]["normalized_name"] == "ALPHA" and names[" Alpha "]["collision"]
+    texts = {(r["file_name"], r["line_no"]): r for r in ingest_lines(lines, all_text=True).table.collect()}
+    assert (texts[("a.csv", 6)]["ALPHA"], texts[("a.csv", 6)]["FLOW_BYTES_S"]) == (None, "NaN")
     with pytest.raises(ValueError):
         ingest_lines(lines.filter(F.lit(False)))
 
@@ -49,6 +52,13 @@ def test_impute_by_class_threshold(spark):
     assert sorted(r["row_id"] for r in dropped.table.collect()) == [1, 2]
 
 
+def test_imputed_rows_keep_large_integers(spark):
+    big = 2 ** 53 + 1
+    df = spark.createDataFrame([(1, big, 1.0, "c"), (2, big, None, "c")], "row_id bigint, n bigint, x double, LABEL string")
+    filled = cleaning.impute_by_class(df, "LABEL", ["n", "x"])
+    assert {r["row_id"]: (r["n"], r["x"]) for r in filled.table.collect()} == {1: (big, 1.0), 2: (big, 1.0)}
+
+
 def test_correlation_pruning_keeps_first_column(spark):
     df = spark.createDataFrame([(4.0, 1.0, 4.0), (-4.0, -1.0, -4.0), (1.0, 0.0, -1.0), (-1.0, 0.0, 1.0)], "a double, b double, c double")
     pairs = cleaning.correlation_pairs(df, ["a", "b", "c"]).collect()
@@ -150,6 +160,31 @@ def test_nearmiss_v1_example(spark):
     assert v3.filter("LABEL = 1").count() <= 3
 
 
+def test_classes_cut_below_target_grow_back(spark):
+    # the shortlist around two minority rows holds at most 6 of the 40 majority rows
+    df = _points(spark, [(0, 0), (0, 1), *[(1, x) for x in range(2, 42)]])
+    grown = rebalancing.rebalance(df, "NearMiss_SMOTE", 10, nearmiss_version=3)
+    assert dict(rebalancing.class_counts(grown)) == {0: 10, 1: 10}
+
+
+def test_network_stops_when_it_no_longer_improves(spark, monkeypatch):
+    fits = []
+
+    class Counted(models.MultilayerPerceptronClassifier):
+        def fit(self, rows):
+            fits.append(1)
+            return super().fit(rows)
+
+    monkeypatch.setattr(models, "MultilayerPerceptronClassifier", Counted)
+    df = _points(spark, [(i % 2, i % 2 * 4 - 2 + i / 100) for i in range(100)])
+    fitted = models.fit_mlp(df, (3,), id_col="row_id")
+    assert len(fits) < 10
+    wrong = fitted.predict(df).join(df, "row_id").filter("predicted_label != LABEL")
+    assert wrong.count() == 0
+    with pytest.raises(ValueError):
+        models.fit_mlp(df, (3,), alpha=0.001, id_col="row_id")
+
+
 def test_enn_examples(spark):
     df = _points(spark, [(0, 0), (0, 1), (0, 2), (0, 10.4), (1, 10), (1, 11), (1, 12), (1, 13)])
     kept_all = rebalancing.enn_filter(df, 3, "all", id_col="row_id")
@@ -308,8 +343,8 @@ def test_metrics_worked_example(spark):
         .withColumn("g", F.lit(1))
     universe = spark.createDataFrame([(1, i) for i in range(4)], "g int, label int")
     m = metrics.classification_summary(pred, ["g"], universe).first()
-    assert abs(m["accuracy"] - 2 / 3) < 1e-12 and abs(m["precision_macro"] - 4 / 9) < 1e-12
-    assert abs(m["recall_macro"] - 5 / 9) < 1e-12 and abs(m["f1_macro"] - 22 / 45) < 1e-12
+    assert abs(m["accuracy"] - 2 / 3) < 1e-12 and abs(m["precision_macro"] - 1 / 3) < 1e-12
+    assert abs(m["recall_macro"] - 5 / 12) < 1e-12 and abs(m["f1_macro"] - 11 / 30) < 1e-12
     assert abs(m["fpr_macro"] - 7 / 48) < 1e-12 and abs(m["fnr_macro"] - 1 / 3) < 1e-12
     assert abs(m["mcc"] - 0.452267) < 1e-6
 
