@@ -7,6 +7,7 @@ hash of any substring from running sums instead of a loop over words or position
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,12 +21,23 @@ BASE = 0x9E3779B97F4A7C15
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on after a task and share their executor's memory.
+
+    Arrow and the C library would keep it for later; the latter can only be told so where it is glibc.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of a string or binary column and the len + 1 offsets of its rows; null rows are empty.
 
-    Memory of earlier batches is given back first, as Python workers share their executor's memory.
+    Memory of earlier batches is given back first.
     """
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
