@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from flowforge.llm import language_models
 from flowforge.llm.fingerprints import add_fingerprints, compare_neighbours
 from flowforge.llm.jaccard_join import join_similar, keep_one_of_similar
 from flowforge.llm.language_id import identify_language, keep_known_languages, learn_languages
-from flowforge.llm.language_models import add_scores, train_models
+from flowforge.llm.language_models import add_scores
 from flowforge.llm.mixing import mix_sources, training_order
 from flowforge.llm.packing import default_tokenizer, pack_documents
 from flowforge.llm.repeats import drop_repeats, mark_repeats
@@ -216,26 +220,39 @@ def test_mix_meets_its_targets(docs, rows, odd_ids, nothing):
 
 
 def test_scores_tell_target_from_background(docs, nothing, odd_ids):
-    texts = docs.filter("doc_id % 2 = 0").selectExpr("text", "coalesce(lang = 'de', false) AS is_target")
-    scored = add_scores(docs, train_models(texts, 1e-3, 1e-4)).collect()
+    scored = add_scores(docs, F.expr("if(doc_id % 2 = 0, coalesce(lang = 'de', false), null)")).collect()
     held_out = [r for r in scored if r.doc_id % 2 and r.doc_id < 60]
     assert all((r.score < 0) == (r.lang == "de") for r in held_out)
     assert all(r.score is None for r in scored if r.doc_id in (103, 104, 105))
-    empty = train_models(nothing.selectExpr("text", "false AS is_target"))
-    assert add_scores(odd_ids, empty).count() == odd_ids.count()
-
-
-def test_word_probabilities_add_up(docs):
-    import numpy as np
-    models = train_models(docs.selectExpr("text", "doc_id % 2 = 0 AS is_target"), 1e-3, 1e-4)
-    size = len(models.vocabulary.words)
-    for before in (0, size // 2, size, size + 1):
-        pair = before * (size + 2) + np.arange(size + 1)
-        bits = models.word_bits + models.back_off_bits[before]
-        at = np.searchsorted(models.pairs, pair).clip(max=len(models.pairs) - 1)
-        known = models.pairs[at] == pair
-        bits[known] = models.pair_bits[at[known]]
-        assert np.exp2(-bits).sum(0) == pytest.approx([1, 1], abs=1e-6)
+    assert add_scores(odd_ids, F.lit(None).cast("boolean")).count() == odd_ids.count()
+    assert add_scores(nothing, F.lit(False)).count() == 0
+
+
+def test_scores_use_every_word_and_pair(docs, rows, monkeypatch):
+    """Losses equal those of plain dictionaries, whose word probabilities add up to 1."""
+    monkeypatch.setattr(language_models, "BUCKET_BYTES", 30_000)
+    monkeypatch.setattr(language_models, "FREQUENT_SHARE", 0.02)
+    texts = {r[0]: re.findall(r"[^ \t\n\v\f\r]+", r[1] or "") for r in rows}
+    vocabulary = {w for text in texts.values() for w in text}
+    scored = {r.doc_id: r for r in add_scores(docs, F.expr("doc_id % 2 = 0")).collect()}
+    assert {i: r.n_words for i, r in scored.items()} == {i: len(text) for i, text in texts.items()}
+    for i in (0, 1, 7, 14, 100, 101, 106, 107, 108):
+        for parity, name in enumerate(("target_bits", "background_bits")):
+            single, pairs = Counter(), Counter()
+            for other, text in texts.items():
+                if other % 2 == parity and other != i and text:
+                    single.update(["<start>", *text])
+                    pairs.update(zip(["<start>", *text], [*text, "<end>"]))
+            total = sum(single.values()) - single["<start>"] + len(vocabulary) + 1
+
+            def chance(before, word):
+                prior = 0 if word == "<end>" else 100 * (single[word] + 1) / total
+                return (pairs[before, word] + prior) / (single[before] + 100)
+
+            bits = -sum(math.log2(chance(*pair)) for pair in zip(["<start>", *texts[i]], texts[i]))
+            assert scored[i][name] == pytest.approx(bits / len(texts[i]), rel=1e-5)
+            for before in ("<start>", texts[i][0]):
+                assert sum(chance(before, w) for w in [*vocabulary, "<unknown>", "<end>"]) == pytest.approx(1)
 
 
 def test_tokenizer_folder_is_set():
