@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from flowforge.llm import language_models
 from flowforge.llm.fingerprints import add_fingerprints, compare_neighbours
 from flowforge.llm.jaccard_join import join_similar, keep_one_of_similar
-from flowforge.llm.language_id import identify_language, keep_known_languages, learn_languages
+from flowforge.llm.language_id import FOREIGN_BITS, identify_language, keep_known_languages, learn_languages
 from flowforge.llm.language_models import add_scores
 from flowforge.llm.mixing import mix_sources, training_order
 from flowforge.llm.packing import default_tokenizer, pack_documents
@@ -188,6 +188,18 @@ def test_languages_of_held_out_documents(docs, nothing):
     assert {r.lang_pred for r in identify_language(docs, None).collect()} == {"und"}
 
 
+def test_numbers_codes_and_capitals_are_not_foreign(spark, docs):
+    # made-up numbers and codes; none is a real credential
+    texts = {1000: "the cat 8316107434564120 40d78a45c418324758e099eb7cb89bc0f5fa9f62", 1001: "THE CAT SAT ON A MAT!! AND THEN!!",
+             1002: "猫は敷物の上に座っていた。それから家に帰った。", 1003: "5f0c1b7e9d3a2846 9b1d7c3e5f0a2846"}
+    more = spark.createDataFrame([(i, text, None, None, len(text), "", 0, 0) for i, text in texts.items()], SCHEMA)
+    every = docs.unionByName(more)
+    costs = {r.doc_id: r.bits_per_byte for r in identify_language(every, learn_languages(every)).collect()}
+    assert all(costs[i] > FOREIGN_BITS for i in texts)
+    kept = {r.doc_id for r in keep_known_languages(every).collect()}
+    assert kept & set(texts) == {1000, 1001}
+
+
 def test_mix_meets_its_targets(docs, rows, odd_ids, nothing):
     mixed = mix_sources(docs).collect()
     sizes = {r[0]: len((r[1] or "").replace(" ", "x").split()) for r in rows}
