@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 TWO_POW_52 = float(2 ** 52)
 
 
-def uniform_draw(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """Uniform number in [0, 1) determined by the seed, the purpose and the row's key columns."""
+def uniform_draw(seed: int | Column, purpose: str, *keys: Column | str) -> Column:
+    """Uniform number in [0, 1) determined by the seed (a number or a column of them), the purpose and the row's keys."""
     parts = [F.col(k) if isinstance(k, str) else k for k in keys]
-    text = F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), *[p.cast("string") for p in parts])
+    start = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    text = F.concat_ws(":", start, F.lit(purpose), *[p.cast("string") for p in parts])
     digest = F.md5(text)
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint").cast("double") / F.lit(TWO_POW_52)
 

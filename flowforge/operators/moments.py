@@ -54,6 +54,51 @@ class CoMoments:
         return self.shift + mean_shifted, (cov + cov.T) / 2
 
 
+def _moment_sums(x: np.ndarray) -> np.ndarray:
+    """Pair counts, sums, sums of squares and cross products of shifted rows, one after the other."""
+    present = ~np.isnan(x)
+    x0 = np.where(present, x, 0.0)
+    m = present.astype(np.float64)
+    return np.concatenate([(m.T @ m).ravel(), (x0.T @ m).ravel(), ((x0 * x0).T @ m).ravel(), (x0.T @ x0).ravel()])
+
+
+def _batch_matrix(batch: pa.RecordBatch, d: int) -> np.ndarray:
+    return np.column_stack([pc.fill_null(batch.column(i).cast(pa.float64()), np.nan).to_numpy(zero_copy_only=False)
+                            for i in range(d)])
+
+
+def comoments_by(df: DataFrame, columns: Sequence[str], by: str) -> dict[int, CoMoments]:
+    """Co-moments of named columns for every value of the integer column `by`, about one common shift.
+
+    Sums of several groups add up: see merged.
+    """
+    d = len(columns)
+    data = df.select(*[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(columns)],
+                     F.col(by).cast("int").alias("_by"))
+    means = data.agg(*[F.avg(F.when(~F.isnan(f"x{i}"), F.col(f"x{i}"))).alias(f"x{i}") for i in range(d)]).first()
+    shift = np.array([means[f"x{i}"] if means[f"x{i}"] is not None else 0.0 for i in range(d)])
+
+    def partials(batches):
+        sums = {}
+        for batch in batches:
+            x, groups = _batch_matrix(batch, d) - shift, batch.column(d).to_numpy()
+            for g in np.unique(groups):
+                sums[g] = sums.get(g, 0.0) + _moment_sums(x[groups == g])
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([v.tolist() for v in sums.values()])],
+                                             ["_by", "m"])
+
+    parts = data.mapInArrow(partials, "_by int, m array<double>").groupBy("_by")
+    return {row["_by"]: CoMoments(list(columns), shift, *row["t"].toArray().reshape(4, d, d))
+            for row in parts.agg(Summarizer.sum(array_to_vector("m")).alias("t")).collect()}
+
+
+def merged(parts: Sequence[CoMoments]) -> CoMoments:
+    """Co-moments of the rows of all groups together."""
+    sums = [sum(getattr(part, name) for part in parts) for name in ("n", "s", "q", "p")]
+    return CoMoments(parts[0].columns, parts[0].shift, *sums)
+
+
 def comoments(df: DataFrame, columns: Sequence[str] | None = None, source: str | None = None,
               dims: int | None = None) -> CoMoments:
     """Co-moments of named columns, or of the elements of an array column `source` of length dims."""
@@ -72,17 +117,9 @@ def comoments(df: DataFrame, columns: Sequence[str] | None = None, source: str |
         acc = np.zeros(4 * d * d)
         seen = False
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            seen = True
-            cols = [pc.fill_null(batch.column(i).cast(pa.float64()), np.nan).to_numpy(zero_copy_only=False)
-                    for i in range(d)]
-            x = np.column_stack(cols) - shift
-            present = ~np.isnan(x)
-            x0 = np.where(present, x, 0.0)
-            m = present.astype(np.float64)
-            acc += np.concatenate([(m.T @ m).ravel(), (x0.T @ m).ravel(), ((x0 * x0).T @ m).ravel(),
-                                   (x0.T @ x0).ravel()])
+            if batch.num_rows:
+                seen = True
+                acc += _moment_sums(_batch_matrix(batch, d) - shift)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], ["m"])
 

@@ -1,475 +1,404 @@
 """Exact k-nearest-neighbour join and the kNN vote.
 
-Spark has no exact neighbour join, so it is built from a table join plus a vectorised kernel:
+Spark has no exact neighbour join, so it is built from table joins on regions of the feature space:
 
-* small training side (rows x dims under a checked limit): the training rows are broadcast once and
-  every query partition computes its neighbours with mapInPandas;
-* otherwise both sides are hashed into bounded blocks; each query block meets each training block in a
-  cogroup, the kernel emits at most k rows per query and block, and a per-query row_number merges them.
+* a tree of cuts, fitted on a bounded sample of the training rows, splits the space into regions of a few
+  thousand training rows each, separately for every group;
+* every query first meets the training rows of its own region, which bounds how far its k-th neighbour can be;
+* queries whose bound reaches over a cut are sent to the regions behind it, with the bound; most are sent nowhere.
 
-Only k candidates per query and block ever leave a task; pairs are never shuffled. Distances are exact
-(computed from differences), ties go to the lower training id, and self matches can be excluded by id.
+Training rows stay in their region: they are copied only where one region has more queries than a task should hold,
+and only as often as that region needs. Distances are exact (computed from differences), ties go to the lower
+training id, and self matches can be excluded by id.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+import time
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowforge.session import scratch_dir
+
 # The kernels travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 METRICS = ("euclidean", "manhattan", "minkowski")
 NEIGHBOR_SCHEMA = "query_id long, rank int, train_id long, train_label int, distance double"
-BROADCAST_LIMIT = 8_000_000      # training values (rows x dims) allowed on the broadcast path
-BLOCK_ROWS = 50_000              # rows per block on the blocked path
-
+REGION_ROWS = 2048               # training rows a region should have
+MAX_REGIONS = 16384              # regions of all groups together; beyond that they hold more rows
+SAMPLE_PER_REGION = 8            # training rows behind every cut
+BLOCK_ROWS = 50_000              # rows of either side that meet in one task
+LEAF_ROWS = 128                  # training rows compared at once inside a task
+QUERIES_AT_ONCE = 4096           # queries whose further regions a task looks up at once
+TILE_CELLS = 1 << 20             # distances held at once inside a task
+ROUNDING = 1e-12                 # relative rounding bound of a screened score
 
-QUERY_TILE = 256                 # query rows per tile inside a task
-TRAIN_TILE = 2048                # training rows scored at once inside a task
-MAX_CENTRES = 512                # groups of the training index
-MAX_ROUTED_CLUSTERS = 4096       # training clusters of the blocked join (centres are broadcast)
-FLOAT32_MARGIN = 1e-5            # relative rounding bound of a float32-screened score
-FLOAT64_MARGIN = 1e-12           # relative rounding bound of a float64 score
+FOUND = "array<struct<distance: double, train_id: bigint, train_label: int>>"
 
 
-def _exact(Xq, Xt, metric, p):
-    diff = np.abs(Xq - Xt)
+def exact_distances(a: np.ndarray, b: np.ndarray, metric: str, p: float = 2.0) -> np.ndarray:
+    gap = np.abs(a - b)
     if metric == "manhattan":
-        return diff.sum(axis=-1)
+        return gap.sum(axis=-1)
     if metric == "euclidean":
-        return np.sqrt((diff * diff).sum(axis=-1))
-    return (diff ** p).sum(axis=-1) ** (1.0 / p)
-
-
-def _loop_scores(xq, xtT, metric, p, dtype):
-    """Sum over features of |q - t| (Manhattan) or |q - t|^p, built in place one feature at a time."""
-    out = np.zeros((xq.shape[0], xtT.shape[1]), dtype)
-    tmp = np.empty_like(out)
-    for j in range(xq.shape[1]):
-        np.subtract(xq[:, j:j + 1], xtT[j:j + 1, :], out=tmp)
-        np.abs(tmp, out=tmp)
-        if metric != "manhattan":
-            np.power(tmp, p, out=tmp)
-        out += tmp
-    return out
+        return np.sqrt((gap * gap).sum(axis=-1))
+    return (gap ** p).sum(axis=-1) ** (1.0 / p)
 
 
-def _distances(A, B, metric, p):
-    """float64 distances between the rows of A and B, and a bound on their rounding error."""
+def _scores(a: np.ndarray, b: np.ndarray, metric: str, p: float) -> tuple[np.ndarray, np.ndarray]:
+    """A value for every pair that grows with the distance, and how far rounding may move a row's values."""
     if metric == "euclidean":
-        an, bn = (A * A).sum(1), (B * B).sum(1)
-        sq = an[:, None] + bn[None, :] - 2.0 * (A @ B.T)
-        err = 1e-6 * (np.sqrt(an)[:, None] + np.sqrt(bn)[None, :]) + 1e-12
-        return np.sqrt(np.maximum(sq, 0.0)), err
-    s = _loop_scores(A, np.ascontiguousarray(B.T), metric, p, np.float64)
-    d = s if metric == "manhattan" else s ** (1.0 / p)
-    return d, 1e-9 * (1.0 + d)
-
-
-class TrainingIndex:
-    """Training rows grouped around sampled centres, with each group's radius, for exact pruned search.
-
-    Scores are the squared distance (Euclidean), the distance (Manhattan) or the sum of p-th powers
-    (Minkowski). A group whose lower bound d(q, centre) - radius scores above a query's current k-th
-    score cannot hold any of its k nearest rows, so it is skipped; with clustered data most groups are.
-    Euclidean and Manhattan tiles are screened in float32 with a margin above its rounding error, and
-    surviving candidates are rescored exactly in float64, so results equal a brute-force search.
-    """
-
-    def __init__(self, X, tids, labels, metric="euclidean", p=2.0):
-        order = np.argsort(tids, kind="stable")
-        X, tids, labels = X[order], tids[order], labels[order]
-        n, d = X.shape
-        self.metric, self.p, self.n = metric, p, n
-        self.center = X.mean(axis=0) if n else np.zeros(d)
-        xc = X - self.center
-        m = int(min(MAX_CENTRES, max(1, math.isqrt(n) if n >= 4 * TRAIN_TILE else 1)))
-        assign = np.zeros(n, np.int64)
-        if m > 1:
-            centres = xc[np.linspace(0, n - 1, m).astype(np.int64)]
-            assign = self._nearest(xc, centres)
-            counts = np.bincount(assign, minlength=m)
-            sums = np.zeros((m, d))
-            np.add.at(sums, assign, xc)
-            filled = counts > 0
-            centres[filled] = sums[filled] / counts[filled, None]
-            assign = self._nearest(xc, centres)
-        else:
-            centres = np.zeros((1, d))
-        grp = np.argsort(assign, kind="stable")
-        self.X, self.ids, self.labels, self.xc = X[grp], tids[grp], labels[grp], xc[grp]
-        assign = assign[grp]
-        self.starts = np.searchsorted(assign, np.arange(m), side="left")
-        self.ends = np.searchsorted(assign, np.arange(m), side="right")
-        self.centres = centres
-        member = _exact(self.xc, centres[assign], metric, p) if n else np.empty(0)
-        self.radius = np.zeros(m)
-        np.maximum.at(self.radius, assign, member)
-        self.radius *= 1.0 + 1e-9
-        self.id_order = np.argsort(self.ids, kind="stable")
-        self.sorted_ids = self.ids[self.id_order]
-        # rows are scored relative to their own group's centre, so rounding margins stay local
-        local = self.xc - centres[assign] if n else self.xc
-        if metric == "euclidean":
-            x32 = local.astype(np.float32)
-            self.tn = (x32.astype(np.float64) ** 2).sum(axis=1)
-            self.tn32 = self.tn.astype(np.float32)
-            self.xtT = np.ascontiguousarray(-2.0 * x32.T)
-            self.tm = FLOAT32_MARGIN * self.tn
-        elif metric == "manhattan":
-            self.xtT = np.ascontiguousarray(local.T.astype(np.float32))
-            self.tm = FLOAT32_MARGIN * np.abs(local).sum(axis=1)
-        else:
-            self.xtT = np.ascontiguousarray(local.T)
-            self.tm = FLOAT64_MARGIN * (np.abs(local) ** p).sum(axis=1)
-        # rounding margin of a screened score: query term + training-row term, bounded per group
-        self.gm = np.zeros(m)
-        if n:
-            np.maximum.at(self.gm, assign, self.tm)
-
-    @staticmethod
-    def _nearest(x, centres):
-        x32, c32 = x.astype(np.float32), centres.astype(np.float32)
-        best = np.empty(len(x), np.int64)
-        cn = (c32 * c32).sum(axis=1)
-        for s in range(0, len(x), 8192):
-            best[s:s + 8192] = np.argmin(cn[None, :] - 2.0 * (x32[s:s + 8192] @ c32.T), axis=1)
-        return best
-
-    def _to_score(self, dist):
-        if self.metric == "euclidean":
-            return dist * dist
-        return dist if self.metric == "manhattan" else dist ** self.p
-
-    def _local_queries(self, xq, g):
-        """Queries relative to group g's centre (float32 when screened) and their rounding margins."""
-        xg = xq - self.centres[g]
-        if self.metric == "minkowski":
-            return xg, FLOAT64_MARGIN * (np.abs(xg) ** self.p).sum(axis=1) + 1e-300
-        xg = xg.astype(np.float32)
-        if self.metric == "euclidean":
-            qn = (xg.astype(np.float64) ** 2).sum(axis=1)
-            self._qn32 = qn.astype(np.float32)
-            return xg, FLOAT32_MARGIN * qn + 1e-12
-        return xg, FLOAT32_MARGIN * np.abs(xg).sum(axis=1, dtype=np.float64) + 1e-12
-
-    def _scores(self, xg, lo, hi):
-        if self.metric == "euclidean":
-            s = xg @ self.xtT[:, lo:hi]
-            s += self.tn32[lo:hi]
-            s += self._qn32[:, None]
-            return s
-        if self.metric == "manhattan":
-            return _loop_scores(xg, self.xtT[:, lo:hi], "manhattan", 1.0, np.float32)
-        return _loop_scores(xg, self.xtT[:, lo:hi], self.metric, self.p, np.float64)
-
-    def search(self, Xq, qids, k, exclude_self=False, farthest=False):
-        """Exact k nearest (or farthest) rows per query, ties to the lower training id.
-
-        Returns arrays (query_id, rank, train_id, train_label, distance).
-        """
-        empty = (np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32),
-                 np.empty(0))
-        nq, nt = Xq.shape[0], self.n
-        if nq == 0 or nt == 0 or k <= 0:
-            return empty
-        metric, p = self.metric, self.p
-        xq_all = Xq - self.center
-        m = len(self.starts)
-        prune = m > 1 and not farthest
-        qorder = np.argsort(self._nearest(xq_all, self.centres), kind="stable") if m > 1 else np.arange(nq)
-        self_pos = np.full(nq, -1, np.int64)
+        squares_a, squares_b = (a * a).sum(1), (b * b).sum(1)
+        out = a @ (-2.0 * b.T)
+        out += squares_b
+        out += squares_a[:, None]
+        return out, ROUNDING * (squares_a + squares_b.max())
+    out = np.zeros((len(a), len(b)))
+    for column_a, column_b in zip(a.T, b.T):
+        gap = np.abs(column_a[:, None] - column_b)
+        out += gap if metric == "manhattan" else gap ** p
+    return out, ROUNDING * out.max(1)
+
+
+def _scan(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, metric: str, p: float,
+          exclude_self: bool, farthest: bool, reach: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """nearest_rows by comparing every query with every row; rows are sorted by id."""
+    centre = rows.mean(0)
+    local = rows - centre
+    power = {"euclidean": 2.0, "manhattan": 1.0}.get(metric, p)
+    sign = -1.0 if farthest else 1.0
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    step = max(1, TILE_CELLS // len(rows))
+    for at in range(0, len(queries), step):
+        tile = queries[at:at + step]
+        scores, slack = _scores(tile - centre, local, metric, p)
+        if farthest:
+            scores *= sign
         if exclude_self:
-            at = np.minimum(np.searchsorted(self.sorted_ids, qids), nt - 1)
-            found = self.sorted_ids[at] == qids
-            self_pos[found] = self.id_order[at[found]]
-        sign = -1.0 if farthest else 1.0
-        outs = []
-        for qs in range(0, nq, QUERY_TILE):
-            sel = qorder[qs:qs + QUERY_TILE]
-            xq, spos = xq_all[sel], self_pos[sel]
-            nqt = len(sel)
-            # pool: each query's best k rows so far with exact distances; thr: a bound on the k-th score
-            pool_r = np.empty(0, np.int64)
-            pool_c = np.empty(0, np.int64)
-            pool_d = np.empty(0)
-            start = np.full(nqt, np.inf)
-            if prune:
-                dqc, err = _distances(xq_all[sel], self.centres, metric, p)
-                lb_dist = dqc - self.radius[None, :] - err
-                lb = self._to_score(np.maximum(lb_dist, 0.0))
-                visit = np.argsort(lb.min(axis=0), kind="stable")
-                # any group holding enough rows bounds the k-th distance by d(q, centre) + radius
-                roomy = self.ends - self.starts >= k + (1 if exclude_self else 0)
-                if roomy.any():
-                    ub = (dqc[:, roomy] + err[:, roomy] + self.radius[roomy][None, :]).min(axis=1)
-                    start = self._to_score(ub * (1.0 + 1e-9) + 1e-12)
-            else:
-                lb, visit = None, range(m)
-            thr = start.copy()
-            filled = np.zeros(nqt, bool)
-            for g in visit:
-                if prune:
-                    if lb[:, g].min() > thr.max():
-                        break
-                    act = np.nonzero(lb[:, g] <= thr)[0]
-                    if len(act) == 0:
-                        continue
-                else:
-                    act = np.arange(nqt)
-                xg, qm = self._local_queries(xq[act], g)
-                for lo in range(self.starts[g], self.ends[g], TRAIN_TILE):
-                    hi = min(lo + TRAIN_TILE, self.ends[g])
-                    width = hi - lo
-                    score = self._scores(xg, lo, hi)
-                    key = -score if farthest else score
-                    if exclude_self:
-                        inside = (spos[act] >= lo) & (spos[act] < hi)
-                        key[np.nonzero(inside)[0], spos[act][inside] - lo] = np.inf
-                    slack = qm + self.gm[g]
-                    bound = thr[act] + slack
-                    open_rows = ~filled[act]
-                    if open_rows.any() and width >= k:
-                        # this block's own k-th score also bounds a query whose pool is not yet full
-                        part = key[open_rows]
-                        kth = np.partition(part, k - 1, axis=1)[:, k - 1] if k < width else part.max(axis=1)
-                        bound[open_rows] = np.minimum(bound[open_rows], kth + 2.0 * slack[open_rows])
-                    hit_rows = np.nonzero(key.min(axis=1) <= bound)[0]
-                    if len(hit_rows) == 0:
-                        continue
-                    sub = key[hit_rows]
-                    hit = sub <= bound[hit_rows, None]
-                    if exclude_self:
-                        hit &= np.isfinite(sub)
-                    r, c = np.nonzero(hit)
-                    new_r = act[hit_rows[r]]
-                    # rescore the few screened hits exactly and keep each query's k best by (distance, id)
-                    pool_r = np.concatenate([pool_r, new_r])
-                    pool_c = np.concatenate([pool_c, c + lo])
-                    pool_d = np.concatenate([pool_d, _exact(Xq[sel[new_r]], self.X[c + lo], metric, p)])
-                    o = np.lexsort((self.ids[pool_c], sign * pool_d, pool_r))
-                    pool_r, pool_c, pool_d = pool_r[o], pool_c[o], pool_d[o]
-                    keep = np.arange(len(pool_r)) - np.searchsorted(pool_r, pool_r, side="left") < k
-                    pool_r, pool_c, pool_d = pool_r[keep], pool_c[keep], pool_d[keep]
-                    first = np.searchsorted(pool_r, np.arange(nqt), side="left")
-                    full = np.searchsorted(pool_r, np.arange(nqt), side="right") - first >= k
-                    kth = self._to_score(pool_d[first[full] + k - 1])
-                    filled = full
-                    thr = start.copy()
-                    thr[full] = np.minimum(thr[full], sign * kth + FLOAT64_MARGIN * kth + 1e-300)
-            if len(pool_r) == 0:
-                continue
-            rank = np.arange(len(pool_r)) - np.searchsorted(pool_r, pool_r, side="left")
-            outs.append((qids[sel[pool_r]], rank + 1, self.ids[pool_c], self.labels[pool_c], pool_d))
-        if not outs:
-            return empty
-        return tuple(np.concatenate([o[i] for o in outs]) for i in range(5))
-
-
-def local_topk(Xq, qids, Xt, tids, tlabels, k, metric="euclidean", p=2.0, exclude_self=False, farthest=False,
-               index=None):
-    """Exact k nearest (or farthest) training rows of each query row, ties to the lower training id.
-
-    Pass a prebuilt TrainingIndex to reuse it across query batches.
-    Returns arrays (query_id, rank, train_id, train_label, distance).
+            place = np.minimum(np.searchsorted(ids, query_ids[at:at + step]), len(ids) - 1)
+            own = np.flatnonzero(ids[place] == query_ids[at:at + step])
+            scores[own, place[own]] = np.inf
+        bound = np.full(len(tile), np.inf) if reach is None else reach[at:at + step] ** power
+        if k < len(rows) and not np.isfinite(bound).all():
+            bound = np.minimum(bound, np.partition(scores, k - 1, axis=1)[:, k - 1])
+        query, row = np.nonzero((scores <= (bound + slack)[:, None]) & (scores < np.inf))
+        distance = exact_distances(tile[query], rows[row], metric, p)
+        first = _first_k(query, sign * distance, row, k)
+        out.append((query[first] + at, row[first], distance[first]))
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def _first_k(query: np.ndarray, key: np.ndarray, tie: np.ndarray, k: int) -> np.ndarray:
+    """Indices of every query's k entries with the smallest keys, in order."""
+    order = np.lexsort((tie, key, query))
+    query = query[order]
+    return order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+
+
+def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int,
+                 metric: str = "euclidean", p: float = 2.0, exclude_self: bool = False, farthest: bool = False,
+                 reach: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the query, index of the row and distance of each query's k nearest (or farthest) rows.
+
+    Ordered by query, distance and id. With `reach`, rows farther than that from a query may be left out. Many rows
+    are searched like the whole table: by regions, each query first in its own.
     """
-    if index is None:
-        index = TrainingIndex(Xt, tids, tlabels, metric, p)
-    return index.search(Xq, qids, k, exclude_self, farthest)
-
-
-def _frame(result):
-    q, r, t, lab, d = result
-    return pd.DataFrame({"query_id": q.astype(np.int64), "rank": r.astype(np.int32), "train_id": t.astype(np.int64),
-                         "train_label": lab.astype(np.int32), "distance": d.astype(np.float64)})
-
-
-def _matrix(series):
-    if len(series) == 0:
-        return np.empty((0, 0))
-    return np.vstack(series.to_numpy()).astype(np.float64)
+    if not len(queries) or not len(rows):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    by_id = np.argsort(ids, kind="stable")
+    rows, ids = rows[by_id], ids[by_id]
+    args = (k, metric, p, exclude_self, farthest)
+    depth = max(0, math.ceil(math.log2(len(rows) / LEAF_ROWS)))
+    if farthest or depth < 2:
+        query, row, distance = _scan(queries, query_ids, rows, ids, *args, reach)
+        return query, by_id[row], distance
+    cuts = fit_cuts(rows, depth)
+    leaf = regions_reached(cuts, rows)[1]
+    order = np.argsort(leaf, kind="stable")
+    starts = np.searchsorted(leaf[order], np.arange(2 ** depth + 1))
+    boxes = {r: (rows[order[a:b]].min(0), rows[order[a:b]].max(0)) for r, (a, b) in enumerate(zip(starts, starts[1:])) if b > a}
+    out = []
+
+    def search(which: np.ndarray, leaves: np.ndarray, limit: np.ndarray | None) -> None:
+        by_leaf = np.argsort(leaves, kind="stable")
+        edges = np.searchsorted(leaves[by_leaf], np.arange(2 ** depth + 1))
+        for r in np.flatnonzero(np.diff(edges)):
+            q, members = which[by_leaf[edges[r]:edges[r + 1]]], order[starts[r]:starts[r + 1]]
+            if len(members):
+                a, b, distance = _scan(queries[q], query_ids[q], rows[members], ids[members], *args,
+                                       None if limit is None else limit[q])
+                out.append((q[a], members[b], distance))
+
+    home = regions_reached(cuts, queries)[1]
+    if reach is None:
+        search(np.arange(len(queries)), home, None)
+        reach = np.full(len(queries), np.inf)
+        for query, _, distance in out:
+            last = np.flatnonzero(np.arange(len(query)) - np.searchsorted(query, query) == k - 1)
+            reach[query[last]] = distance[last]
+        searched = home
+    else:
+        searched = np.full(len(queries), -1)
+    by_home = np.argsort(home, kind="stable")
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        part = by_home[at:at + QUERIES_AT_ONCE]
+        which, leaves = touched(cuts, boxes, queries[part], reach[part], metric, p)
+        which = part[which]
+        new = leaves != searched[which]
+        search(which[new], leaves[new], reach)
+    query, row, distance = (np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
+    first = _first_k(query, distance, row, k)
+    return query[first], by_id[row[first]], distance[first]
+
+
+def fit_cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """A binary tree of cuts through the feature space, as dimension and place of each; its leaves are the regions."""
+    dims, cuts = np.zeros(2 ** depth - 1, np.int64), np.full(2 ** depth - 1, np.inf)
+    parts = {0: sample}
+    for node in range(len(dims)):
+        part = parts.pop(node)
+        if len(part):
+            dims[node] = part.std(0).argmax()
+            cuts[node] = np.median(part[:, dims[node]])
+        above = part[:, dims[node]] > cuts[node]
+        parts[2 * node + 1], parts[2 * node + 2] = part[~above], part[above]
+    return dims, cuts
+
+
+def regions_reached(cuts: tuple[np.ndarray, np.ndarray], rows: np.ndarray,
+                    reach: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, region) of the regions that hold a row or, given how far it reaches, that it may touch."""
+    dims, places = cuts
+    which, node = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+    for _ in range(len(dims).bit_length()):
+        gap = rows[which, dims[node]] - places[node]
+        near = 2 * node + 1 + (gap > 0)
+        if reach is not None:
+            over = np.flatnonzero(np.abs(gap) <= reach[which] * (1 + 1e-9))
+            which = np.r_[which, which[over]]
+            near = np.r_[near, 4 * node[over] + 3 - near[over]]
+        node = near
+    return which, node - len(dims)
+
+
+def touched(cuts: tuple[np.ndarray, np.ndarray], boxes: dict[int, tuple[np.ndarray, np.ndarray]], rows: np.ndarray,
+            reach: np.ndarray, metric: str, p: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row, region) where the region's training rows span a box that lies within the row's reach."""
+    which, region = regions_reached(cuts, rows, reach)
+    low, high = (np.full((len(cuts[0]) + 1, rows.shape[1]), np.inf) for _ in range(2))
+    for r, (least, most) in boxes.items():
+        low[r], high[r] = least, most
+    power = {"euclidean": 2.0, "manhattan": 1.0}.get(metric, p)
+    total = np.zeros(len(which))
+    for dim in range(rows.shape[1]):
+        x = rows[which, dim]
+        gap = np.maximum(np.maximum(low[region, dim] - x, x - high[region, dim]), 0.0)
+        total += gap if power == 1.0 else gap ** power
+    near = total <= (reach[which] * (1 + 1e-9)) ** power
+    near &= np.isfinite(low[region, 0])
+    return which[near], region[near]
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if not len(column):
+        return np.zeros((0, 1))
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+
+
+def _fit_regions(train: DataFrame, sizes: dict, region_rows: int) -> dict:
+    """The cuts of every group with training rows, from a sample whose size MAX_REGIONS bounds."""
+    region_rows = max(region_rows, math.ceil(sum(sizes.values()) / MAX_REGIONS))
+    depths = {g: max(0, math.ceil(math.log2(n / region_rows))) for g, n in sizes.items()}
+    split = [g for g, depth in depths.items() if depth]
+    samples: dict = {}
+    if split:
+        one_in = max(1, region_rows // SAMPLE_PER_REGION)
+        drawn = (train.filter(F.col("_g").isin(split) & (F.pmod(F.xxhash64("_tid", F.lit(7)), F.lit(one_in)) == 0))
+                 .select("_g", "_x").toArrow())
+        groups, rows = drawn["_g"].to_numpy(), _matrix(drawn["_x"])
+        samples = {g: rows[groups == g] for g in split}
+    empty = np.zeros((0, 1))
+    return {g: fit_cuts(samples.get(g, empty), depth if len(samples.get(g, empty)) else 0) for g, depth in depths.items()}
+
+
+def _place(rows: DataFrame, regions) -> DataFrame:
+    """rows with the column _r, the region that holds them; rows of groups without training rows are dropped."""
+    def place(batches):
+        for batch in batches:
+            groups, x = batch["_g"].to_numpy(), _matrix(batch["_x"])
+            for g in np.unique(groups):
+                if g in regions.value:
+                    at = np.flatnonzero(groups == g)
+                    taken = batch.take(pa.array(at))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(regions_reached(regions.value[g], x[at])[1])],
+                                                     [*batch.schema.names, "_r"])
+
+    return rows.mapInArrow(place, T.StructType([*rows.schema.fields, T.StructField("_r", T.LongType())]))
+
+
+def _send_on(rows: DataFrame, regions, boxes, metric: str, p: float) -> DataFrame:
+    """A row for every further region whose training rows may be within a query's reach."""
+    def send(batches):
+        for batch in batches:
+            groups, x = batch["_g"].to_numpy(), _matrix(batch["_x"])
+            reach, home = (batch[c].to_numpy(zero_copy_only=False) for c in ("reach", "_r"))
+            for g in np.unique(groups):
+                members = np.flatnonzero(groups == g)
+                for start in range(0, len(members), QUERIES_AT_ONCE):
+                    at = members[start:start + QUERIES_AT_ONCE]
+                    which, region = touched(regions.value[g], boxes.value[g], x[at], reach[at], metric, p)
+                    new = region != home[at[which]]
+                    taken = batch.drop_columns("_r").take(pa.array(at[which[new]]))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(region[new])], [*taken.schema.names, "_r"])
+
+    fields = [f for f in rows.schema.fields if f.name != "_r"]
+    return rows.mapInArrow(send, T.StructType([*fields, T.StructField("_r", T.LongType())]))
+
+
+def _spans(train: DataFrame) -> tuple[dict, dict]:
+    """By group and region: the box that the training rows span, and their number."""
+    def span(batches):
+        for batch in batches:
+            keys = np.stack([batch["_g"].to_numpy(), batch["_r"].to_numpy()], 1)
+            order = np.lexsort(keys.T)
+            keys, x = keys[order], _matrix(batch["_x"])[order]
+            if len(keys):
+                starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(1)])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(keys[starts, i]) for i in range(2)), pa.array(np.diff(np.r_[starts, len(keys)])),
+                     *(pa.array(list(f.reduceat(x, starts))) for f in (np.minimum, np.maximum))],
+                    ["_g", "_r", "rows", "low", "high"])
+
+    def merge(part: pa.Table) -> pa.Table:
+        low, high = _matrix(part["low"]).min(0), _matrix(part["high"]).max(0)
+        return pa.table({"_g": part["_g"][:1], "_r": part["_r"][:1], "rows": [sum(part["rows"].to_pylist())],
+                         "low": [low.tolist()], "high": [high.tolist()]})
+
+    schema = "_g bigint, _r bigint, rows bigint, low array<double>, high array<double>"
+    spans = train.select("_g", "_r", "_x").mapInArrow(span, schema).groupBy("_g", "_r").applyInArrow(merge, schema)
+    boxes, counts = {}, {}
+    for row in spans.toArrow().to_pylist():
+        boxes.setdefault(row["_g"], {})[row["_r"]] = np.array(row["low"]), np.array(row["high"])
+        counts[row["_g"], row["_r"]] = row["rows"]
+    return boxes, counts
+
+
+def _blocks(counts: dict[tuple[int, int], int], block_rows: int):
+    """Number of blocks of a row's region: 1 but for regions with more rows than a task should hold."""
+    full = {f"{g} {r}": math.ceil(n / block_rows) for (g, r), n in counts.items() if n > block_rows}
+    if not full:
+        return F.lit(1)
+    found = F.create_map(*[F.lit(x) for pair in full.items() for x in pair])[F.concat_ws(" ", "_g", "_r")]
+    return F.coalesce(found, F.lit(1))
+
+
+def _row_counts(rows: DataFrame, block_rows: int) -> dict[tuple[int, int], int]:
+    """Rows by group and region, for regions that need several blocks."""
+    full = rows.groupBy("_g", "_r").count().filter(F.col("count") > block_rows).collect()
+    return {(r["_g"], r["_r"]): r["count"] for r in full}
+
+
+def _meet(queries: DataFrame, train: DataFrame, train_blocks, k: int, metric: str, p: float, exclude_self: bool,
+          farthest: bool, block_rows: int) -> DataFrame:
+    """_g, _qid, _x, _r, found (up to k nearest of the training rows in its region), seconds for every query."""
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        start = time.perf_counter()
+        ids, labels = right["_tid"].to_numpy(), right["_lab"].to_numpy()
+        reach = left["reach"].to_numpy() if "reach" in left.column_names else None
+        query, row, distance = nearest_rows(_matrix(left["_x"]), left["_qid"].to_numpy(), _matrix(right["_x"]), ids, k,
+                                            metric, p, exclude_self, farthest, reach)
+        ends = np.searchsorted(query, np.arange(len(left) + 1)).astype(np.int32)
+        found = pa.StructArray.from_arrays([pa.array(distance), pa.array(ids[row]), pa.array(labels[row])],
+                                           ["distance", "train_id", "train_label"])
+        share = (time.perf_counter() - start) / max(1, len(left))
+        return pa.table({"_g": left["_g"], "_qid": left["_qid"], "_x": left["_x"], "_r": left["_r"],
+                         "found": pa.ListArray.from_arrays(ends, found), "seconds": np.full(len(left), share)})
+
+    def spread(blocks):
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    query_blocks = _blocks(_row_counts(queries, block_rows), block_rows)
+    left = (queries.withColumn("_qb", F.pmod(F.xxhash64("_qid"), query_blocks).cast("int"))
+            .withColumn("_tb", spread(train_blocks)))
+    right = (train.withColumn("_tb", F.pmod(F.xxhash64("_tid"), train_blocks).cast("int"))
+             .withColumn("_qb", spread(query_blocks)))
+    keys = ["_g", "_r", "_qb", "_tb"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+        search, f"_g bigint, _qid bigint, _x array<double>, _r bigint, found {FOUND}, seconds double")
+
+
+def _best(found: DataFrame, k: int, farthest: bool) -> DataFrame:
+    """The k best of all rows found for a query, nearest first."""
+    merged = F.flatten(F.collect_list("found"))
+    if farthest:
+        merged = F.array_sort(merged, lambda a, b: F.when(a["distance"] > b["distance"], -1)
+                              .when(a["distance"] < b["distance"], 1).when(a["train_id"] < b["train_id"], -1).otherwise(1))
+    else:
+        merged = F.array_sort(merged)
+    return found.groupBy("_g", "_qid").agg(F.slice(merged, 1, k).alias("found"), F.sum("seconds").alias("seconds"))
 
 
 def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidean", p: float = 2.0,
              query_id: str = "query_id", train_id: str = "train_id", label: str = "label",
              features: str = "features", group: str | None = None, exclude_self: bool = False,
-             farthest: bool = False, broadcast_limit: int = BROADCAST_LIMIT, block_rows: int = BLOCK_ROWS) -> DataFrame:
+             farthest: bool = False, region_rows: int = REGION_ROWS, block_rows: int = BLOCK_ROWS,
+             timed: bool = False) -> DataFrame:
     """(query_id, rank, train_id, train_label, distance) for the k nearest training rows of each query.
 
     query: query_id, features (array<double>) [, group]; train: train_id, label, features [, group].
-    With `group`, neighbours are searched only among training rows of the query's group.
-    With farthest=True the k farthest rows are returned instead (rank 1 is the farthest).
+    With `group`, an integer column, neighbours are searched only among training rows of the query's group, ids need
+    to be unique only within a group, and the group is the first column of the result: one join serves many searches.
+    With farthest=True the k farthest rows are returned instead (rank 1 is the farthest). With timed=True the
+    column seconds has the task time spent on the query. Both tables are read several times.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {', '.join(METRICS)}")
-    if metric == "minkowski" and p == 2.0:
-        metric = "euclidean"
-    if metric == "minkowski" and p == 1.0:
-        metric = "manhattan"
+    if metric == "minkowski" and p in (1.0, 2.0):
+        metric = "euclidean" if p == 2.0 else "manhattan"
     spark = query.sparkSession
-    g = [group] if group else []
-    q = query.select(F.col(query_id).cast("long").alias("_qid"), F.col(features).alias("_x"), *g)
-    t = train.select(F.col(train_id).cast("long").alias("_tid"), F.col(label).cast("int").alias("_lab"),
-                     F.col(features).alias("_x"), *g)
-    n_train = t.count()
-    first = t.select(F.size("_x").alias("d")).first()
-    dims = int(first["d"]) if first else 0
-    if n_train == 0:
-        return spark.createDataFrame([], NEIGHBOR_SCHEMA)
-
-    if n_train * max(dims, 1) <= broadcast_limit:
-        table = t.toArrow()
-        tids = table.column("_tid").to_numpy().astype(np.int64)
-        labs = table.column("_lab").to_numpy().astype(np.int32)
-        flat = table.column("_x").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        X = np.asarray(flat, dtype=np.float64).reshape(len(tids), dims)
-        groups = table.column(group).to_numpy(zero_copy_only=False).astype(object) if group else None
-        shared = spark.sparkContext.broadcast((tids, labs, X, groups))
-
-        def search(batches):
-            b_tids, b_labs, b_X, b_groups = shared.value
-            indexes = {}
-
-            def index_for(gv):
-                # one index per task and group, reused by every batch of the partition
-                if gv not in indexes:
-                    tm = slice(None) if group is None else b_groups == gv
-                    indexes[gv] = TrainingIndex(b_X[tm], b_tids[tm], b_labs[tm], metric, p)
-                return indexes[gv]
-
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                Xq = _matrix(pdf["_x"])
-                qids = pdf["_qid"].to_numpy(np.int64)
-                if group is None:
-                    yield _frame(index_for(None).search(Xq, qids, k, exclude_self, farthest))
-                    continue
-                qg = pdf[group].to_numpy(object)
-                for gv in pd.unique(qg):
-                    qm = qg == gv
-                    yield _frame(index_for(gv).search(Xq[qm], qids[qm], k, exclude_self, farthest))
-
-        parallel = spark.sparkContext.defaultParallelism
-        if q.rdd.getNumPartitions() < parallel:
-            q = q.repartition(parallel)
-        return q.mapInPandas(search, NEIGHBOR_SCHEMA)
-
-    n_query = q.count()
-    bq = max(1, math.ceil(n_query / block_rows))
-    bt = max(1, math.ceil(n_train / block_rows))
-    if bt > 1 and group is None and not farthest:
-        return _routed_join(q, t, n_train, bq, bt, k, metric, p, exclude_self, block_rows)
-    qb = (q.withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(bq)).cast("int"))
-          .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(bt - 1)))))
-    tb = (t.withColumn("_tb", F.pmod(F.xxhash64("_tid"), F.lit(bt)).cast("int"))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    partial = _pair_blocks(qb, tb, [*g, "_qb", "_tb"], k, metric, p, exclude_self, farthest)
-    if bt == 1:
-        return partial
-    return _merge_blocks(partial, k, farthest)
-
-
-def _pair_blocks(qb, tb, keys, k, metric, p, exclude_self, farthest):
-    """Each query block meets each training block with the same keys; at most k rows per query leave."""
-    def pair(qpdf, tpdf):
-        if len(qpdf) == 0 or len(tpdf) == 0:
-            return _frame(local_topk(np.empty((0, 0)), np.empty(0, np.int64), np.empty((0, 0)),
-                                     np.empty(0, np.int64), np.empty(0, np.int32), k))
-        return _frame(local_topk(_matrix(qpdf["_x"]), qpdf["_qid"].to_numpy(np.int64), _matrix(tpdf["_x"]),
-                                 tpdf["_tid"].to_numpy(np.int64), tpdf["_lab"].to_numpy(np.int32), k, metric, p,
-                                 exclude_self, farthest))
-
-    return qb.groupBy(*keys).cogroup(tb.groupBy(*keys)).applyInPandas(pair, NEIGHBOR_SCHEMA)
-
-
-def _merge_blocks(partial, k, farthest):
-    dist_order = F.col("distance").desc() if farthest else F.col("distance").asc()
-    w = Window.partitionBy("query_id").orderBy(dist_order, F.col("train_id").asc())
-    return partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-
-
-def _routed_join(q, t, n_train, bq, bt, k, metric, p, exclude_self, block_rows, seed=17):
-    """Blocked search that sends each query only to the training clusters that can hold its neighbours.
-
-    Training rows go to the nearest of at most MAX_ROUTED_CLUSTERS centres drawn from a seeded sample;
-    each cluster's radius and size come from one aggregation. A cluster larger than a block is split into
-    hashed sub-blocks, so a hot cluster is spread over many tasks. A query is sent to every cluster whose
-    lower bound d(q, centre) - radius is within an upper bound of its k-th distance (the nearest cluster
-    holding at least k rows bounds it by d(q, centre) + radius, and the centres, being distinct training
-    rows, bound it by the k-th nearest centre), so no true neighbour is ever missed. Self-exclusion asks
-    for one row more.
-    """
-    spark = q.sparkSession
-    m = min(bt, MAX_ROUTED_CLUSTERS)
-    frac = min(1.0, 4.0 * m / n_train)
-    drawn = [r[0] for r in t.sample(False, frac, seed).select("_x").limit(4 * m).collect()]
-    if len(drawn) < 2:
-        drawn = [r[0] for r in t.select("_x").limit(m).collect()]
-    pool = np.asarray(drawn, dtype=np.float64)
-    centres = pool[np.linspace(0, len(pool) - 1, min(m, len(pool))).astype(np.int64)]
-    shared = spark.sparkContext.broadcast(centres)
-
-    def assign(batches):
-        cs = shared.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = _matrix(pdf["_x"])
-            near = TrainingIndex._nearest(X, cs)
-            yield pdf.assign(_cl=near.astype(np.int32), _r=_exact(X, cs[near], metric, p))
-
-    assigned = t.mapInPandas(assign, T.StructType([*t.schema.fields, T.StructField("_cl", T.IntegerType()),
-                                                   T.StructField("_r", T.DoubleType())]))
-    assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
-    radius = np.full(len(centres), -np.inf)
-    count = np.zeros(len(centres), np.int64)
-    for r in assigned.groupBy("_cl").agg(F.max("_r").alias("r"), F.count(F.lit(1)).alias("n")).collect():
-        radius[r["_cl"]] = r["r"] * (1.0 + 1e-9)
-        count[r["_cl"]] = r["n"]
-    subs = np.maximum(1, -(-count // block_rows))
-    limits = spark.sparkContext.broadcast((radius, count))
-    need = k + (1 if exclude_self else 0)
-
-    def route(batches):
-        rad, cnt = limits.value
-        cs = shared.value
-        filled = cnt > 0
-        roomy = cnt >= need
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = _matrix(pdf["_x"])
-            dqc, err = _distances(X, cs, metric, p)
-            lb = np.where(filled[None, :], dqc - err - np.where(filled, rad, 0.0)[None, :], np.inf)
-            if roomy.any():
-                ub = (dqc[:, roomy] + err[:, roomy] + rad[roomy][None, :]).min(axis=1)
-            else:
-                ub = np.full(len(pdf), np.inf)
-            if len(cs) >= need:
-                # the centres are distinct training rows: the need-th nearest of them bounds the k-th distance
-                ub = np.minimum(ub, np.partition(dqc + err, need - 1, axis=1)[:, need - 1])
-            qi, ci = np.nonzero(lb <= ub[:, None])
-            out = pdf.iloc[qi].reset_index(drop=True)
-            yield out.assign(_cl=ci.astype(np.int32))
-
-    sub_count = F.array(*[F.lit(int(s)) for s in subs])
-    qb = (q.mapInPandas(route, T.StructType([*q.schema.fields, T.StructField("_cl", T.IntegerType())]))
-          .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.lit(bq)).cast("int"))
-          .withColumn("_sub", F.explode(F.sequence(F.lit(0), sub_count[F.col("_cl")] - 1))))
-    tb = (assigned.drop("_r")
-          .withColumn("_sub", F.pmod(F.xxhash64("_tid"), sub_count[F.col("_cl")]).cast("int"))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
-    partial = _pair_blocks(qb, tb, ["_qb", "_cl", "_sub"], k, metric, p, exclude_self, False)
-    return _merge_blocks(partial, k, False)
+    key = (F.col(group) if group else F.lit(0)).cast("bigint").alias("_g")
+    q = query.select(key, F.col(query_id).cast("bigint").alias("_qid"), F.col(features).alias("_x"))
+    t = train.select(key, F.col(train_id).cast("bigint").alias("_tid"), F.col(label).cast("int").alias("_lab"),
+                     F.col(features).alias("_x"))
+    sizes = {r["_g"]: r["count"] for r in t.groupBy("_g").count().collect()}
+    trees = _fit_regions(t, sizes, region_rows)
+    regions = spark.sparkContext.broadcast(trees)
+    t = _place(t, regions)
+    several = any(len(dims) for dims, _ in trees.values())
+    boxes, counts = _spans(t) if several else ({}, {(g, 0): n for g, n in sizes.items()})
+    blocks = _blocks(counts, block_rows)
+    args = (k, metric, p, exclude_self, farthest, block_rows)
+    found = _meet(_place(q, regions), t, blocks, *args)
+    if several:
+        folder = scratch_dir(spark, "neighbours")
+        found.write.parquet(folder)
+        found = spark.read.parquet(folder)
+        # a region with fewer than k rows, or the farthest rows, bound nothing; blocks of a region bound it each
+        last = F.try_element_at("found", F.lit(k))["distance"]
+        bound = found.select("_g", "_qid", "_x", "_r", last.alias("reach"))
+        if max(counts.values()) > block_rows:
+            bound = bound.groupBy("_g", "_qid").agg(*[F.first(c).alias(c) for c in ("_x", "_r")], F.min("reach").alias("reach"))
+        bound = bound.withColumn("reach", F.lit(math.inf) if farthest else F.coalesce("reach", F.lit(math.inf)))
+        other = scratch_dir(spark, "neighbours")
+        _send_on(bound, regions, spark.sparkContext.broadcast(boxes), metric, p).write.parquet(other)
+        further = _meet(spark.read.parquet(other), t, blocks, *args)
+        found = _best(found.drop("_x", "_r").unionByName(further.drop("_x", "_r")), k, farthest)
+    elif counts and max(counts.values()) > block_rows:
+        found = _best(found, k, farthest)
+    chosen = found.select(*([F.col("_g").cast(query.schema[group].dataType).alias(group)] if group else []),
+                          F.col("_qid").alias("query_id"), F.posexplode("found").alias("_i", "_n"), "seconds")
+    return chosen.select(*([group] if group else []), "query_id", (F.col("_i") + 1).cast("int").alias("rank"), "_n.train_id",
+                         "_n.train_label", "_n.distance", *(["seconds"] if timed else []))
 
 
 def knn_votes(neighbors: DataFrame, k: int | None = None, weights: str = "distance",

@@ -57,8 +57,12 @@ def fit_pca(train: DataFrame, features: Sequence[str] | None = None, source: str
     """Fit principal axes on named feature columns, or on an array column `source` of length dims."""
     moments = comoments(train, features, source, dims)
     names = list(features) if not source else moments.columns
+    return principal_axes(names, *moments.covariance(), int(moments.n[0, 0]) if names else 0)
+
+
+def principal_axes(names: list[str], mean: np.ndarray, cov: np.ndarray, n_samples: int) -> PCAFit:
+    """Unit principal axes of a covariance matrix, each with its largest loading positive."""
     d = len(names)
-    mean, cov = moments.covariance()
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(-vals, kind="stable")
     vals = np.clip(vals[order], 0.0, None)
@@ -67,7 +71,7 @@ def fit_pca(train: DataFrame, features: Sequence[str] | None = None, source: str
         big = int(np.argmax(np.abs(comps[j])))
         if comps[j, big] < 0:
             comps[j] = -comps[j]
-    return PCAFit(names, mean, comps, vals, int(moments.n[0, 0]) if d else 0)
+    return PCAFit(names, mean, comps, vals, n_samples)
 
 
 def variance_table(fit: PCAFit, threshold: float = 0.99) -> list[tuple]:

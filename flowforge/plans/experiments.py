@@ -1,33 +1,17 @@
-"""Modelling experiments over the split clean table.
-
-A fold's preparation (scaler and optional PCA fitted on the fold's training side, rebalancing of that
-side) is computed once and shared by every grid point and model family that needs it, and unpersisted
-when the experiment moves on. For kNN one neighbour search per fold and metric, at the largest k of
-the grid, serves every k. Timings are wall-clock seconds around actions that materialise the work.
-"""
+"""The split clean table that all experiments share, with its folds, and one-off transforms of it."""
 
 from __future__ import annotations
 
-import json
-import os
-import time
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowforge.operators import metrics as M
-from flowforge.operators import neighbors as NB
 from flowforge.operators import pca as P
-from flowforge.operators import rebalancing as RB
 from flowforge.operators import scaling as S
-from flowforge.operators import selection as SEL
 from flowforge.operators import splitting as SP
-from flowforge.operators.models import fit_logreg, fit_mlp
 from flowforge.plans.clean_job import clean_table
-from flowforge.plans.grids import (DEFAULT_FOLDS, DEFAULT_SEED, DEFAULT_TARGET, MODELS, SCALERS, STRATEGIES,
-                                   SWEEP_MODEL, SWEEP_SIZES, grid_points, params_json)
+from flowforge.plans.grids import DEFAULT_FOLDS, DEFAULT_SEED
 
 LABEL = "LABEL"
 
@@ -43,6 +27,12 @@ class Prepared:
     pca_counts: dict = field(default_factory=dict)
     _folds: DataFrame | None = None
 
+    @property
+    def judged_rows(self) -> DataFrame:
+        """Training rows with their fold, and hold-out rows with fold 0."""
+        test = self.split.filter(F.col("partition") == "test").withColumn("fold", F.lit(0))
+        return self.folds.unionByName(test.select(*self.folds.columns))
+
     @property
     def folds(self) -> DataFrame:
         if self._folds is None:
@@ -81,227 +71,3 @@ def transform_sides(train: DataFrame, others: DataFrame, features: list[str], sc
         tr = pfit.project(tr, k, keep=["row_id", LABEL], source="features", out_col="features")
         ot = pfit.project(ot, k, keep=["row_id", LABEL], source="features", out_col="features")
     return tr, ot
-
-
-def _timed(action):
-    start = time.perf_counter()
-    value = action()
-    return value, time.perf_counter() - start
-
-
-def _universe(spark, labels, groups):
-    rows = [(g, int(lab)) for g in groups for lab in labels]
-    return spark.createDataFrame(rows, "param_id int, label int")
-
-
-def score_candidates(spark: SparkSession, model: str, points: list[tuple[int, dict]], train: DataFrame,
-                     val: DataFrame, labels: list[int], seed: int, keep_predictions: bool = False):
-    """Fit every grid point on `train`, score `val`; return metric rows keyed by param_id.
-
-    train: _sid, LABEL, features; val: row_id, LABEL, features. Returns (rows, predictions or None,
-    probabilities or None) where rows maps param_id to a dict of the 16 metrics.
-    """
-    truth = val.select(F.col("row_id").alias("holdout_index"), F.col(LABEL).alias("true_label"))
-    preds, probs, fit_times, score_times = [], [], {}, {}
-    classes = sorted(r[0] for r in train.select(LABEL).distinct().collect())
-    if model == "knn":
-        _, fit_t = _timed(lambda: train.count())
-        kmax = max(pt["n_neighbors"] for _, pt in points)
-        queries = val.select(F.col("row_id").alias("query_id"), "features")
-        refs = train.select(F.col("_sid").alias("train_id"), F.col(LABEL).alias("label"), "features")
-        found = None
-        search_t = {}
-        for metric in sorted({pt["metric"] for _, pt in points}):
-            nb = NB.knn_join(queries, refs, kmax, metric).persist(StorageLevel.MEMORY_AND_DISK)
-            _, search_t[metric] = _timed(lambda nb=nb: nb.count())
-            nb = nb.withColumn("_metric", F.lit(metric))
-            found = nb if found is None else found.unionByName(nb)
-        grid = spark.createDataFrame([(pid, pt["metric"], int(pt["n_neighbors"])) for pid, pt in points],
-                                     "param_id int, _metric string, _k int")
-        weights = {pt.get("weights", "distance") for _, pt in points}
-        if len(weights) != 1:
-            raise ValueError("one weighting per kNN grid")
-        chosen = found.join(F.broadcast(grid), "_metric").filter(F.col("rank") <= F.col("_k"))
-        votes = NB.knn_votes(chosen, None, weights.pop(), ("param_id",)).persist(StorageLevel.MEMORY_AND_DISK)
-        preds.append(NB.knn_predict(votes, ("param_id",)))
-        probs.append(NB.knn_class_shares(votes, classes, ("param_id",)))
-        for pid, pt in points:
-            fit_times[pid], score_times[pid] = fit_t, search_t[pt["metric"]]
-    else:
-        for pid, pt in points:
-            if model == "logreg":
-                fitted, fit_t = _timed(lambda pt=pt: fit_logreg(train, pt["C"], classes=classes))
-            elif model == "mlp":
-                fitted, fit_t = _timed(lambda pt=pt: fit_mlp(train, pt["hidden_layer_sizes"], seed=seed, classes=classes))
-            else:
-                raise ValueError(f"unknown model family {model!r}; expected one of {', '.join(MODELS)}")
-            pred = fitted.predict(val).persist(StorageLevel.MEMORY_AND_DISK)
-            _, score_t = _timed(lambda pred=pred: pred.count())
-            preds.append(pred.withColumnRenamed("row_id", "query_id").withColumn("param_id", F.lit(pid)))
-            probs.append(fitted.probabilities(val).withColumnRenamed("row_id", "query_id")
-                         .withColumn("param_id", F.lit(pid)))
-            fit_times[pid], score_times[pid] = fit_t, score_t
-    pred_all = preds[0]
-    for p in preds[1:]:
-        pred_all = pred_all.unionByName(p)
-    prob_all = probs[0]
-    for p in probs[1:]:
-        prob_all = prob_all.unionByName(p)
-    scored = pred_all.select("param_id", F.col("query_id").alias("holdout_index"), "predicted_label") \
-        .join(truth, "holdout_index")
-    universe = _universe(spark, labels, [pid for pid, _ in points])
-    summary = M.classification_summary(scored, ["param_id"], universe)
-    prob_rows = prob_all.select("param_id", F.col("query_id").alias("holdout_index"), "class", "probability")
-    rows_tbl = truth.withColumn("param_id", F.explode(F.array(*[F.lit(pid) for pid, _ in points])))
-    auc = M.roc_auc_weighted(prob_rows, rows_tbl, ["param_id"])
-    out = {}
-    n_val = None
-    for r in summary.join(auc, "param_id", "left").collect():
-        d = r.asDict()
-        pid = d["param_id"]
-        n_val = d["rows"]
-        d["fit_time"], d["score_time"] = fit_times[pid], score_times[pid]
-        d["detection_latency_seconds"] = score_times[pid] / n_val if n_val else 0.0
-        out[pid] = d
-    return out, (scored if keep_predictions else None), (prob_rows if keep_predictions else None)
-
-
-def _fold_row(fold, pid, point, n, train_rows, resampled_rows, val_rows, m):
-    row = {"fold": fold, "param_id": pid, "params": params_json(point), "n": n, "train_rows": train_rows,
-           "resampled_rows": resampled_rows, "val_rows": val_rows}
-    for name in SEL.METRICS:
-        row[f"b_{name}"] = None if m.get(name) is None else float(m[name])
-    return row
-
-
-FOLD_SCHEMA = ("fold int, param_id int, params string, n bigint, train_rows bigint, resampled_rows bigint, "
-               "val_rows bigint, " + ", ".join(f"b_{m} double" for m in SEL.METRICS))
-
-
-class FoldCache:
-    """Transformed and rebalanced fold sides, computed once per (scaler, pca, strategy, size, fold)."""
-
-    def __init__(self, prep: Prepared):
-        self.prep = prep
-        self.sides: dict = {}
-        self.balanced: dict = {}
-
-    def fold_sides(self, fold: int, scaler: str, use_pca: bool, k: int | None):
-        key = (fold, scaler, use_pca, k)
-        if key not in self.sides:
-            folds = self.prep.folds
-            train = folds.filter(F.col("fold") != fold)
-            val = folds.filter(F.col("fold") == fold)
-            tr, va = transform_sides(train, val, self.prep.features, scaler, use_pca, k)
-            tr, va = tr.persist(StorageLevel.MEMORY_AND_DISK), va.persist(StorageLevel.MEMORY_AND_DISK)
-            self.sides[key] = (tr, va, tr.count(), va.count())
-        return self.sides[key]
-
-    def rebalanced(self, fold: int, scaler: str, use_pca: bool, k: int | None, strategy: str, target_n: int,
-                   seed: int):
-        key = (fold, scaler, use_pca, k, strategy, target_n, seed)
-        if key not in self.balanced:
-            tr, _, _, _ = self.fold_sides(fold, scaler, use_pca, k)
-            bal = RB.rebalance(tr, strategy, target_n, seed).persist(StorageLevel.MEMORY_AND_DISK)
-            self.balanced[key] = (bal, bal.count())
-        return self.balanced[key]
-
-    def release(self):
-        for tr, va, _, _ in self.sides.values():
-            tr.unpersist()
-            va.unpersist()
-        for bal, _ in self.balanced.values():
-            bal.unpersist()
-        self.sides.clear()
-        self.balanced.clear()
-
-
-def cross_validate(spark: SparkSession, prep: Prepared, scaler: str, use_pca: bool, strategy: str, target_n: int,
-                   model: str, points: list[tuple[int, dict]], cache: FoldCache | None = None) -> list[dict]:
-    """Per fold: transform, rebalance the training side with seed + fold, fit every point, score the fold."""
-    if strategy not in STRATEGIES:
-        raise ValueError(f"unknown strategy {strategy!r}; expected one of {', '.join(STRATEGIES)}")
-    own = cache is None
-    cache = cache or FoldCache(prep)
-    k = selected_components(prep, scaler) if use_pca else None
-    rows = []
-    for fold in range(1, prep.n_folds + 1):
-        _, va, n_tr, n_va = cache.fold_sides(fold, scaler, use_pca, k)
-        bal, n_bal = cache.rebalanced(fold, scaler, use_pca, k, strategy, target_n, prep.seed + fold)
-        scores, _, _ = score_candidates(spark, model, points, bal, va, prep.labels, prep.seed + fold)
-        for pid, point in points:
-            rows.append(_fold_row(fold, pid, point, target_n, n_tr, n_bal, n_va, scores[pid]))
-    if own:
-        cache.release()
-    return rows
-
-
-@dataclass
-class GridSearchResult:
-    parameters: DataFrame
-    folds: DataFrame
-    summary: DataFrame
-    ranking: DataFrame
-    best: DataFrame
-    holdout: DataFrame
-    confusion: DataFrame
-    predictions: DataFrame
-
-
-HOLDOUT_COLUMNS = ["best_param_id", "best_params", "train_rows", "resampled_rows", "test_rows", "accuracy",
-                   "f1_macro", "f1_weighted", "mcc", "roc_auc", "fit_time", "score_time"]
-
-
-def grid_search(spark: SparkSession, prep: Prepared, scaler: str = "standard", use_pca: bool = False,
-                strategy: str = "NONE", model: str = "knn", target_n: int = DEFAULT_TARGET,
-                metric: str = "f1_macro", cache: FoldCache | None = None,
-                experiment: str | None = None) -> GridSearchResult:
-    """Grid search with k-fold CV, rank by the selection metric, refit the winner and score the hold-out."""
-    if strategy not in STRATEGIES:
-        raise ValueError(f"unknown strategy {strategy!r}; expected one of {', '.join(STRATEGIES)}")
-    if metric not in SEL.METRICS:
-        raise ValueError(f"unknown selection metric {metric!r}")
-    points = grid_points(model)
-    name = experiment or f"{scaler}_{'pca' if use_pca else 'no_pca'}_{strategy}_{model}"
-    fold_rows = cross_validate(spark, prep, scaler, use_pca, strategy, target_n, model, points, cache)
-    folds = spark.createDataFrame([tuple(r[c.split()[0]] for c in FOLD_SCHEMA.split(", ")) for r in fold_rows],
-                                  FOLD_SCHEMA).withColumn("run_id", F.lit(0).cast("bigint"))
-    summary = SEL.cv_summary(folds)
-    ranking = SEL.rank_configs(summary, metric)
-    best_row = ranking.filter(F.col("rank") == 1).first()
-    best_pid = int(best_row["param_id"])
-    best_point = dict(points)[best_pid]
-    k = selected_components(prep, scaler) if use_pca else None
-    train = prep.split.filter(F.col("partition") == "train")
-    test = prep.split.filter(F.col("partition") == "test")
-    tr, te = transform_sides(train, test, prep.features, scaler, use_pca, k)
-    tr, te = tr.persist(StorageLevel.MEMORY_AND_DISK), te.persist(StorageLevel.MEMORY_AND_DISK)
-    n_tr, n_te = tr.count(), te.count()
-    bal = RB.rebalance(tr, strategy, target_n, prep.seed).persist(StorageLevel.MEMORY_AND_DISK)
-    n_bal = bal.count()
-    scores, scored, probs = score_candidates(spark, model, [(best_pid, best_point)], bal, te, prep.labels, prep.seed,
-                                             keep_predictions=True)
-    m = scores[best_pid]
-    holdout = spark.createDataFrame(
-        [(best_pid, params_json(best_point), n_tr, n_bal, n_te, m["accuracy"], m["f1_macro"], m["f1_weighted"],
-          m["mcc"], m["roc_auc"], float(m["fit_time"]), float(m["score_time"]))],
-        "best_param_id int, best_params string, train_rows bigint, resampled_rows bigint, test_rows bigint, "
-        "accuracy double, f1_macro double, f1_weighted double, mcc double, roc_auc double, fit_time double, "
-        "score_time double")
-    universe = _universe(spark, prep.labels, [best_pid])
-    counts = M.confusion_counts(scored, ["param_id"])
-    confusion = M.dense_confusion(counts, universe, ["param_id"]).drop("param_id")
-    predictions = scored.select("holdout_index", "true_label", "predicted_label",
-                                (F.col("true_label") == F.col("predicted_label")).alias("is_correct"))
-    params = spark.createDataFrame([(name, scaler, use_pca, strategy, model, target_n, prep.seed, prep.n_folds, metric,
-                                     json.dumps(dict(points)))],
-                                   "experiment string, scaler string, use_pca boolean, strategy string, model string, "
-                                   "target_n bigint, seed bigint, n_folds int, selection_metric string, grid string")
-    best = SEL.best_config(ranking, metric)
-    return GridSearchResult(params, folds, summary, ranking, best, holdout, confusion, predictions)
-
-
-def write_grid_search(result: GridSearchResult, output_dir: str) -> None:
-    """Write every report of one experiment as Parquet folders under output_dir."""
-    for name in ("parameters", "folds", "summary", "ranking", "best", "holdout", "confusion", "predictions"):
-        getattr(result, name).write.mode("overwrite").parquet(os.path.join(output_dir, name))

@@ -6,6 +6,7 @@ the scaled training rows (and the hold-out rows where it scores them).
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark import StorageLevel
@@ -19,9 +20,10 @@ from flowforge.operators import scaling as S
 from flowforge.operators.models import fit_logreg, fit_mlp
 from flowforge.operators.validation import validate_model_input
 from flowforge.plans.clean_job import clean_table
-from flowforge.plans.experiments import FoldCache, Prepared, cross_validate, grid_search, prepare, \
-    selected_components, transform_sides
+from flowforge.plans.experiments import Prepared, prepare, selected_components, transform_sides
 from flowforge.plans.grids import DEFAULT_TARGET, MODELS, SCALERS, STRATEGIES, SWEEP_MODEL, SWEEP_SIZES
+from flowforge.plans.searches import FOLD_SCHEMA, FoldStore, cross_validate, experiment_name, grid_search
+from flowforge.plans.variants import Variant, fold_row, prepare_variants, score_jobs
 from flowforge.session import scratch_dir
 
 LABEL = "LABEL"
@@ -241,66 +243,76 @@ def validate_numeric_features(spark: SparkSession, data_dir: str, label_col: str
 def cross_validate_config(spark: SparkSession, data_dir: str, scaler: str = "standard", use_pca: bool = False,
                           strategy: str = "NONE", target_n: int = DEFAULT_TARGET, model: str = "knn",
                           point: dict | None = None) -> DataFrame:
-    """Per fold of the training partition: scale, rebalance the training side, fit one setting, score the fold."""
+    """Per fold of the training partition: scale, rebalance the training side, fit one setting, score the fold.
+
+    All results of the folds are written below the checkpoint folder first.
+    """
     point = point or {"metric": "manhattan", "n_neighbors": 5}
-    prep = prepare(spark, data_dir)
-    rows = cross_validate(spark, prep, scaler, use_pca, strategy, target_n, model, [(1, point)])
-    return spark.createDataFrame([(r["fold"], r["train_rows"], r["resampled_rows"], r["val_rows"], r["b_accuracy"],
-                                   r["b_f1_macro"], r["b_mcc"], r["b_roc_auc"], r["b_fit_time"], r["b_score_time"])
-                                  for r in rows],
-                                 "fold int, train_rows bigint, resampled_rows bigint, val_rows bigint, accuracy double, "
-                                 "f1_macro double, mcc double, roc_auc double, fit_time double, score_time double")
+    variant = Variant(scaler, use_pca, strategy, target_n)
+    folder = scratch_dir(spark, "cv-fold-results")
+    cross_validate(spark, prepare(spark, data_dir), variant, model, [(1, point)]).write.parquet(folder)
+    return spark.read.parquet(folder).select(
+        "fold", "train_rows", "resampled_rows", "val_rows",
+        *[F.col(f"b_{m}").alias(m) for m in ("accuracy", "f1_macro", "mcc", "roc_auc", "fit_time", "score_time")])
 
 
 def grid_search_experiment(spark: SparkSession, data_dir: str, scaler: str = "standard", use_pca: bool = False,
-                           strategy: str = "NONE", model: str = "knn") -> DataFrame:
-    """One experiment: 5-fold grid search, winner by CV macro F1, refit and one hold-out score."""
-    result = grid_search(spark, prepare(spark, data_dir), scaler, use_pca, strategy, model)
-    return result.holdout
+                           strategy: str = "NONE", model: str = "knn", output_dir: str | None = None) -> DataFrame:
+    """One experiment: 5-fold grid search, winner by CV macro F1, refit and one hold-out score.
+
+    All reports are written below output_dir, or below the checkpoint folder.
+    """
+    result = grid_search(spark, prepare(spark, data_dir), Variant(scaler, use_pca, strategy), model)
+    folder = output_dir or scratch_dir(spark, "grid-search")
+    result.write(folder)
+    return spark.read.parquet(f"{folder}/holdout")
+
 
+def sampling_size_study(spark: SparkSession, data_dir: str, sizes: tuple = SWEEP_SIZES,
+                        output_dir: str | None = None) -> DataFrame:
+    """Cross-validated kNN quality and cost after RUS_SMOTE_ENN rebalancing to each per-class target size.
 
-def sampling_size_study(spark: SparkSession, data_dir: str, sizes: tuple = SWEEP_SIZES) -> DataFrame:
-    """Cross-validated kNN quality and cost after RUS_SMOTE_ENN rebalancing to each per-class target size."""
+    All sizes and folds are rebalanced and classified together. The result of every fold and the summary are written
+    as folds and summary below output_dir, or below the checkpoint folder.
+    """
     prep = prepare(spark, data_dir)
     model, point = SWEEP_MODEL
-    cache = FoldCache(prep)
-    rows = []
-    for n in sizes:
-        rows += cross_validate(spark, prep, "standard", True, "RUS_SMOTE_ENN", n, model, [(1, point)], cache)
-        for key in [k for k in cache.balanced if k[5] == n]:
-            cache.balanced.pop(key)[0].unpersist()
-    cache.release()
-    folds = spark.createDataFrame([(r["n"], r["fold"], r["b_f1_macro"], r["b_accuracy"], r["b_fit_time"],
-                                    r["b_score_time"]) for r in rows],
-                                  "n int, fold int, f1 double, acc double, fit double, score double")
-    return folds.groupBy("n").agg(F.avg("f1").alias("f1_macro_mean"), F.stddev_samp("f1").alias("f1_macro_std"),
-                                  F.avg("acc").alias("accuracy_mean"), F.avg("fit").alias("fit_time_mean"),
-                                  F.avg("score").alias("score_time_mean"))
+    folds = range(1, prep.n_folds + 1)
+    data = prepare_variants(spark, prep, [Variant("standard", True, "RUS_SMOTE_ENN", n) for n in sizes], folds)
+    scores, _ = score_jobs(data, model, {1: point}, [(s, 1) for s in sorted(set(data.sets.values()))], prep.seed)
+    rows = [fold_row(data, number, fold, 1, point, scores) for number in range(len(sizes)) for fold in folds]
+    folder = output_dir or scratch_dir(spark, "sampling-size-study")
+    spark.createDataFrame(rows, FOLD_SCHEMA).write.mode("overwrite").parquet(f"{folder}/folds")
+    (spark.read.parquet(f"{folder}/folds").groupBy(F.col("n").cast("int").alias("n"))
+     .agg(F.avg("b_f1_macro").alias("f1_macro_mean"), F.stddev_samp("b_f1_macro").alias("f1_macro_std"),
+          F.avg("b_accuracy").alias("accuracy_mean"), F.avg("b_fit_time").alias("fit_time_mean"),
+          F.avg("b_score_time").alias("score_time_mean")).write.mode("overwrite").parquet(f"{folder}/summary"))
+    return spark.read.parquet(f"{folder}/summary")
 
 
 def experiment_matrix(spark: SparkSession, data_dir: str, scalers=SCALERS, pca_choices=(True, False),
-                      strategies=STRATEGIES, models=MODELS, target_n: int = DEFAULT_TARGET) -> DataFrame:
+                      strategies=STRATEGIES, models=MODELS, target_n: int = DEFAULT_TARGET,
+                      output_dir: str | None = None) -> DataFrame:
     """Every scaler x PCA x strategy x model variant's winner and hold-out metrics; failures do not stop others.
 
-    Variants of the same (scaler, PCA) share fold transforms, and all models of a strategy share its
-    rebalanced folds; each group is released before the next.
+    The reports of each variant are written below output_dir (or the checkpoint folder) under its name, and its fold
+    results to a store there: run again with the same output_dir, a stopped matrix computes only what is missing.
     """
     prep = prepare(spark, data_dir)
+    folder = output_dir or scratch_dir(spark, "experiments")
+    store = FoldStore(spark, f"{folder}/fold-results")
     rows = []
-    for scaler in scalers:
-        for use_pca in pca_choices:
-            cache = FoldCache(prep)
-            for strategy in strategies:
-                for model in models:
-                    try:
-                        h = grid_search(spark, prep, scaler, use_pca, strategy, model, target_n, cache=cache) \
-                            .holdout.first()
-                        rows.append((scaler, use_pca, strategy, model, h["best_param_id"], h["best_params"],
-                                     h["accuracy"], h["f1_macro"], h["mcc"], h["fit_time"], h["score_time"]))
-                    except Exception as err:  # a failed variant is reported and the matrix goes on
-                        rows.append((scaler, use_pca, strategy, model, None, f"failed: {err}"[:500], None, None,
-                                     None, None, None))
-            cache.release()
+    for scaler, use_pca, strategy, model in itertools.product(scalers, pca_choices, strategies, models):
+        variant = Variant(scaler, use_pca, strategy, target_n)
+        key = (scaler, use_pca, strategy, model)
+        try:
+            result = grid_search(spark, prep, variant, model, store=store)
+            result.write(f"{folder}/{experiment_name(variant, model)}")
+            h = spark.read.parquet(f"{folder}/{experiment_name(variant, model)}/holdout").first()
+            rows.append((*key, h["best_param_id"], h["best_params"], h["accuracy"], h["f1_macro"], h["mcc"], h["fit_time"],
+                         h["score_time"]))
+        except Exception as err:  # a failed variant is reported and the matrix goes on
+            rows.append((*key, None, f"failed: {err}"[:500], None, None, None, None, None))
     return spark.createDataFrame(rows, "scaler string, use_pca boolean, strategy string, model string, "
                                        "best_param_id int, best_params string, accuracy double, f1_macro double, "
                                        "mcc double, fit_time double, score_time double")

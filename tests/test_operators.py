@@ -232,7 +232,7 @@ def test_smote_counts_and_segments(spark):
 
 
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
-@pytest.mark.parametrize("limit", [neighbors.BROADCAST_LIMIT, 0])
+@pytest.mark.parametrize("limit", [neighbors.REGION_ROWS, 16])
 def test_knn_join_matches_brute_force(spark, metric, limit):
     rng = np.random.default_rng(5)
     train = rng.integers(0, 4, size=(300, 3)).astype(float)
@@ -241,7 +241,7 @@ def test_knn_join_matches_brute_force(spark, metric, limit):
                                 "train_id bigint, label int, features array<double>")
     qdf = spark.createDataFrame([(int(i) * 2 + 1, query[i].tolist()) for i in range(len(query))],
                                 "query_id bigint, features array<double>")
-    got = neighbors.knn_join(qdf, tdf, 7, metric, broadcast_limit=limit, block_rows=64).collect()
+    got = neighbors.knn_join(qdf, tdf, 7, metric, region_rows=limit, block_rows=64).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r["query_id"], []).append((r["rank"], r["train_id"], r["distance"]))
@@ -256,29 +256,52 @@ def test_knn_join_matches_brute_force(spark, metric, limit):
 
 @pytest.mark.parametrize("metric,p", [("euclidean", 2.0), ("manhattan", 1.0), ("minkowski", 3.0)])
 @pytest.mark.parametrize("exclude_self,farthest", [(False, False), (True, False), (False, True)])
-def test_training_index_matches_brute_force(metric, p, exclude_self, farthest):
+def test_nearest_rows_match_brute_force(metric, p, exclude_self, farthest, monkeypatch):
     # clustered rows on an integer grid: many exact ties and repeated rows, enough rows to use groups
     rng = np.random.default_rng(11)
     centres = rng.integers(0, 20, size=(25, 5)).astype(float)
     train = centres[rng.integers(0, 25, 9000)] + rng.integers(-1, 2, size=(9000, 5))
     tids = rng.permutation(9000).astype(np.int64) * 3
-    labels = rng.integers(0, 4, 9000).astype(np.int32)
     query = np.vstack([train[:40], centres[rng.integers(0, 25, 40)] + rng.normal(0, 1.5, (40, 5))])
     qids = np.concatenate([tids[:40], np.arange(40) * 3 + 1]).astype(np.int64)
-    index = neighbors.TrainingIndex(train, tids, labels, metric, p)
-    assert len(index.starts) > 1
-    q, rank, t, _, dist = index.search(query, qids, 4, exclude_self, farthest)
+    monkeypatch.setattr(neighbors, "TILE_CELLS", 30 * len(train))  # queries are searched in several tiles
     got = {}
-    for a, b, c, d in sorted(zip(q, rank, t, dist)):
-        got.setdefault(a, []).append((c, d))
+    for a, b, d in zip(*neighbors.nearest_rows(query, qids, train, tids, 4, metric, p, exclude_self, farthest)):
+        got.setdefault(qids[a], []).append((tids[b], d))
     for i in range(len(query)):
-        d = neighbors._exact(query[i], train, metric, p)
+        d = neighbors.exact_distances(query[i], train, metric, p)
         order = sorted((-d[j] if farthest else d[j], tids[j]) for j in range(len(train))
                        if not (exclude_self and tids[j] == qids[i]))[:4]
         assert [c for c, _ in got[qids[i]]] == [t for _, t in order]
         assert all(abs(x - abs(y)) < 1e-12 for (_, x), (y, _) in zip(got[qids[i]], order))
 
 
+def test_grouped_join_searches_every_group_on_its_own(spark):
+    rng = np.random.default_rng(31)
+    rows = [(g, i, i % 3, (rng.normal(size=3) * (g + 1)).tolist()) for g in range(3) for i in range(200 * g + 2)]
+    tdf = spark.createDataFrame(rows, "part int, train_id bigint, label int, features array<double>")
+    qdf = tdf.select("part", F.col("train_id").alias("query_id"), "features")
+    got = {}
+    for r in neighbors.knn_join(qdf, tdf, 4, group="part", exclude_self=True, region_rows=40).collect():
+        got.setdefault((r["part"], r["query_id"]), []).append((r["rank"], r["train_id"], r["train_label"]))
+    for g, i, _, x in rows:
+        others = sorted((float(np.linalg.norm(np.subtract(x, y))), j, lab) for h, j, lab, y in rows if h == g and j != i)
+        assert sorted(got[g, i]) == [(r, j, lab) for r, (_, j, lab) in enumerate(others[:4], 1)]
+
+
+def test_queries_reach_only_the_regions_they_touch():
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(4000, 3))
+    cuts = neighbors.fit_cuts(rows[::10], 5)
+    home = neighbors.regions_reached(cuts, rows)[1]
+    assert np.bincount(home, minlength=32).max() < 400
+    near = neighbors.regions_reached(cuts, rows[:50], np.full(50, 0.2))
+    for i in range(50):
+        touched = set(home[np.linalg.norm(rows - rows[i], axis=1) <= 0.2])
+        assert touched <= set(near[1][near[0] == i])
+    assert len(near[0]) < 50 * 32 / 4
+
+
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
 def test_routed_knn_join_with_hot_spot(spark, metric):
     # a third of the training rows are copies of one point, so one cluster is far larger than a block
@@ -289,13 +312,13 @@ def test_routed_knn_join_with_hot_spot(spark, metric):
     tdf = spark.createDataFrame([(int(ids[i]), int(i % 3), train[i].tolist()) for i in range(len(train))],
                                 "train_id bigint, label int, features array<double>")
     qdf = tdf.select(F.col("train_id").alias("query_id"), "features")
-    got = neighbors.knn_join(qdf, tdf, 3, metric, exclude_self=True, broadcast_limit=0, block_rows=100).collect()
+    got = neighbors.knn_join(qdf, tdf, 3, metric, exclude_self=True, region_rows=100, block_rows=100).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r["query_id"], []).append((r["rank"], r["train_id"]))
     assert len(by_q) == len(train)
     for i in range(0, len(train), 7):
-        d = neighbors._exact(train[i], train, metric, 2.0)
+        d = neighbors.exact_distances(train[i], train, metric, 2.0)
         expect = [t for _, t in sorted((d[j], ids[j]) for j in range(len(train)) if j != i)[:3]]
         assert [t for _, t in sorted(by_q[ids[i]])] == expect
 
