@@ -42,6 +42,24 @@ def parse_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(stacked.alias("_s")).select("_s.*")
 
 
+#: Decimal text with optional sign, point and exponent, or a signed infinity; white space around it is ignored.
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)\s*$"
+
+
+def coerce_numeric(df: DataFrame, columns: Sequence[str], keep: Sequence[str], threshold: float = 0.99) -> DataFrame:
+    """keep..., column, value for every row and every text column that is almost wholly numeric.
+
+    A column is converted if more than this share of all rows holds a number in it; nulls count against it. Fields of a
+    converted column that are no numbers become null. Other columns give no rows.
+    """
+    rows, *numbers = df.agg(F.count(F.lit(1)), *[F.count_if(F.col(f"`{c}`").rlike(NUMBER)) for c in columns]).first()
+    chosen = [c for c, n in zip(columns, numbers) if n > threshold * rows]
+    value = "struct<column: string, value: double>"
+    fields = F.array(*[F.struct(F.lit(c).alias("column"), F.when(F.col(f"`{c}`").rlike(NUMBER), F.regexp_replace(
+        f"`{c}`", r"\s", "").cast("double")).alias("value")) for c in chosen]).cast(f"array<{value}>")
+    return df.select(*keep, F.explode(fields).alias("_f")).select(*keep, "_f.column", "_f.value")
+
+
 def bounded_encoding_plan(profile: DataFrame, parse_threshold: float = 0.99, max_unique: int = 50) -> DataFrame:
     """Action per text column: 'converted' above the parse threshold, else 'encoded' or 'skipped' by distinct count."""
     action = (F.when(F.col("parse_share") > parse_threshold, "converted")

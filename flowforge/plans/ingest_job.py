@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowforge.operators import encoding
 from flowforge.operators.encoding import bounded_encoding_plan, parse_profile
 from flowforge.sources.capture_csv import header_names, ingest_lines
 from flowforge.sources.tables import read_table
@@ -24,11 +25,22 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_names(read_table(spark, data_dir, "capture_lines"))
 
 
+def _all_text(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The capture table with every field as text, and its columns other than the label."""
+    table = ingest_lines(read_table(spark, data_dir, "capture_lines"), all_text=True).table
+    return table, [c for c in table.columns if c not in ("file_name", "line_no", "LABEL")]
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str, threshold: float = 0.99) -> DataFrame:
+    """Numbers of the capture columns that are almost wholly numeric, so that a few bad fields don't make them text."""
+    table, columns = _all_text(spark, data_dir)
+    return encoding.coerce_numeric(table, columns, ["file_name", "line_no"], threshold)
+
+
 def one_hot_bounded(spark: SparkSession, data_dir: str, parse_threshold: float = 0.99,
                     max_unique: int = 50) -> DataFrame:
     """Per text column of the all-text capture table: convert to numbers, one-hot encode, or skip."""
-    table = ingest_lines(read_table(spark, data_dir, "capture_lines"), all_text=True).table
-    columns = [c for c in table.columns if c not in ("file_name", "line_no", "LABEL")]
+    table, columns = _all_text(spark, data_dir)
     return bounded_encoding_plan(parse_profile(table, columns), parse_threshold, max_unique)
 
 
