@@ -7,6 +7,8 @@ Spark has no exact neighbour join, so it is built from table joins on regions of
 * every query first meets the training rows of its own region, which bounds how far its k-th neighbour can be;
 * queries whose bound reaches over a cut are sent to the regions behind it, with the bound; most are sent nowhere.
 
+A small training side, by its counted rows, is broadcast instead.
+
 Training rows stay in their region: they are copied only where one region has more queries than a task should hold,
 and only as often as that region needs. Distances are exact (computed from differences), ties go to the lower
 training id, and self matches can be excluded by id.
@@ -33,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 METRICS = ("euclidean", "manhattan", "minkowski")
 NEIGHBOR_SCHEMA = "query_id long, rank int, train_id long, train_label int, distance double"
 REGION_ROWS = 2048               # training rows a region should have
+SMALL_ROWS = 1 << 16             # so few training rows are sent to every task instead
 MAX_REGIONS = 16384              # regions of all groups together; beyond that they hold more rows
 SAMPLE_PER_REGION = 8            # training rows behind every cut
 BLOCK_ROWS = 50_000              # rows of either side that meet in one task
@@ -308,21 +311,31 @@ def _row_counts(rows: DataFrame, block_rows: int) -> dict[tuple[int, int], int]:
     return {(r["_g"], r["_r"]): r["count"] for r in full}
 
 
-def _meet(queries: DataFrame, train: DataFrame, train_blocks, k: int, metric: str, p: float, exclude_self: bool,
-          farthest: bool, block_rows: int) -> DataFrame:
-    """_g, _qid, _x, _r, found (up to k nearest of the training rows in its region), seconds for every query."""
+FOUND_SCHEMA = f"_g bigint, _qid bigint, _x array<double>, _r bigint, found {FOUND}, seconds double"
+
+
+def _search(queries: pa.Table, train: tuple[np.ndarray, np.ndarray, np.ndarray], args: tuple) -> pa.Table:
+    """queries (_g, _qid, _x, _r [, reach]) with up to k nearest of these training rows (ids, labels, features)."""
+    start = time.perf_counter()
+    ids, labels, rows = train
+    reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
+    query, row, distance = nearest_rows(_matrix(queries["_x"]), queries["_qid"].to_numpy(), rows, ids, *args, reach)
+    ends = np.searchsorted(query, np.arange(len(queries) + 1)).astype(np.int32)
+    found = pa.StructArray.from_arrays([pa.array(distance), pa.array(ids[row]), pa.array(labels[row])],
+                                       ["distance", "train_id", "train_label"])
+    share = (time.perf_counter() - start) / max(1, len(queries))
+    return queries.select(["_g", "_qid", "_x", "_r"]).append_column("found", pa.ListArray.from_arrays(ends, found)) \
+        .append_column("seconds", pa.array(np.full(len(queries), share)))
+
+
+def _columns(train: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return train["_tid"].to_numpy(), train["_lab"].to_numpy(), _matrix(train["_x"])
+
+
+def _meet(queries: DataFrame, train: DataFrame, train_blocks, block_rows: int, args: tuple) -> DataFrame:
+    """FOUND_SCHEMA for every query, from the training rows in its region."""
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        start = time.perf_counter()
-        ids, labels = right["_tid"].to_numpy(), right["_lab"].to_numpy()
-        reach = left["reach"].to_numpy() if "reach" in left.column_names else None
-        query, row, distance = nearest_rows(_matrix(left["_x"]), left["_qid"].to_numpy(), _matrix(right["_x"]), ids, k,
-                                            metric, p, exclude_self, farthest, reach)
-        ends = np.searchsorted(query, np.arange(len(left) + 1)).astype(np.int32)
-        found = pa.StructArray.from_arrays([pa.array(distance), pa.array(ids[row]), pa.array(labels[row])],
-                                           ["distance", "train_id", "train_label"])
-        share = (time.perf_counter() - start) / max(1, len(left))
-        return pa.table({"_g": left["_g"], "_qid": left["_qid"], "_x": left["_x"], "_r": left["_r"],
-                         "found": pa.ListArray.from_arrays(ends, found), "seconds": np.full(len(left), share)})
+        return _search(left, _columns(right), args)
 
     def spread(blocks):
         return F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -333,8 +346,26 @@ def _meet(queries: DataFrame, train: DataFrame, train_blocks, k: int, metric: st
     right = (train.withColumn("_tb", F.pmod(F.xxhash64("_tid"), train_blocks).cast("int"))
              .withColumn("_qb", spread(query_blocks)))
     keys = ["_g", "_r", "_qb", "_tb"]
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        search, f"_g bigint, _qid bigint, _x array<double>, _r bigint, found {FOUND}, seconds double")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, FOUND_SCHEMA)
+
+
+def _meet_few(queries: DataFrame, train: DataFrame, args: tuple) -> DataFrame:
+    """FOUND_SCHEMA for every query, from all training rows of its group: at most SMALL_ROWS in total, sent to every task."""
+    table = train.toArrow().combine_chunks()
+    groups = table["_g"].to_numpy()
+    context = queries.sparkSession.sparkContext
+    shared = context.broadcast({g: _columns(table.take(np.flatnonzero(groups == g))) for g in np.unique(groups).tolist()})
+
+    def search(batches):
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            own = rows["_g"].to_numpy()
+            for g in np.unique(own).tolist():
+                if g in shared.value:
+                    yield from _search(rows.take(np.flatnonzero(own == g)), shared.value[g], args).combine_chunks().to_batches()
+
+    return (queries.withColumn("_r", F.lit(0).cast("bigint")).repartition(context.defaultParallelism)
+            .mapInArrow(search, FOUND_SCHEMA))
 
 
 def _best(found: DataFrame, k: int, farthest: bool) -> DataFrame:
@@ -352,7 +383,7 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
              query_id: str = "query_id", train_id: str = "train_id", label: str = "label",
              features: str = "features", group: str | None = None, exclude_self: bool = False,
              farthest: bool = False, region_rows: int = REGION_ROWS, block_rows: int = BLOCK_ROWS,
-             timed: bool = False) -> DataFrame:
+             small_rows: int = SMALL_ROWS, timed: bool = False) -> DataFrame:
     """(query_id, rank, train_id, train_label, distance) for the k nearest training rows of each query.
 
     query: query_id, features (array<double>) [, group]; train: train_id, label, features [, group].
@@ -371,14 +402,16 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
     t = train.select(key, F.col(train_id).cast("bigint").alias("_tid"), F.col(label).cast("int").alias("_lab"),
                      F.col(features).alias("_x"))
     sizes = {r["_g"]: r["count"] for r in t.groupBy("_g").count().collect()}
+    args = (k, metric, p, exclude_self, farthest)
+    if sum(sizes.values()) <= small_rows:
+        return _neighbor_rows(_meet_few(q, t, args), query, group, timed)
     trees = _fit_regions(t, sizes, region_rows)
     regions = spark.sparkContext.broadcast(trees)
     t = _place(t, regions)
     several = any(len(dims) for dims, _ in trees.values())
     boxes, counts = _spans(t) if several else ({}, {(g, 0): n for g, n in sizes.items()})
     blocks = _blocks(counts, block_rows)
-    args = (k, metric, p, exclude_self, farthest, block_rows)
-    found = _meet(_place(q, regions), t, blocks, *args)
+    found = _meet(_place(q, regions), t, blocks, block_rows, args)
     if several:
         folder = scratch_dir(spark, "neighbours")
         found.write.parquet(folder)
@@ -391,12 +424,17 @@ def knn_join(query: DataFrame, train: DataFrame, k: int, metric: str = "euclidea
         bound = bound.withColumn("reach", F.lit(math.inf) if farthest else F.coalesce("reach", F.lit(math.inf)))
         other = scratch_dir(spark, "neighbours")
         _send_on(bound, regions, spark.sparkContext.broadcast(boxes), metric, p).write.parquet(other)
-        further = _meet(spark.read.parquet(other), t, blocks, *args)
+        further = _meet(spark.read.parquet(other), t, blocks, block_rows, args)
         found = _best(found.drop("_x", "_r").unionByName(further.drop("_x", "_r")), k, farthest)
     elif counts and max(counts.values()) > block_rows:
         found = _best(found, k, farthest)
-    chosen = found.select(*([F.col("_g").cast(query.schema[group].dataType).alias(group)] if group else []),
-                          F.col("_qid").alias("query_id"), F.posexplode("found").alias("_i", "_n"), "seconds")
+    return _neighbor_rows(found, query, group, timed)
+
+
+def _neighbor_rows(found: DataFrame, query: DataFrame, group: str | None, timed: bool) -> DataFrame:
+    """One row for every neighbour, ranked."""
+    keys = [F.col("_g").cast(query.schema[group].dataType).alias(group)] if group else []
+    chosen = found.select(*keys, F.col("_qid").alias("query_id"), F.posexplode("found").alias("_i", "_n"), "seconds")
     return chosen.select(*([group] if group else []), "query_id", (F.col("_i") + 1).cast("int").alias("rank"), "_n.train_id",
                          "_n.train_label", "_n.distance", *(["seconds"] if timed else []))
 

@@ -241,7 +241,7 @@ def test_knn_join_matches_brute_force(spark, metric, limit):
                                 "train_id bigint, label int, features array<double>")
     qdf = spark.createDataFrame([(int(i) * 2 + 1, query[i].tolist()) for i in range(len(query))],
                                 "query_id bigint, features array<double>")
-    got = neighbors.knn_join(qdf, tdf, 7, metric, region_rows=limit, block_rows=64).collect()
+    got = neighbors.knn_join(qdf, tdf, 7, metric, region_rows=limit, block_rows=64, small_rows=0 if limit < 300 else 300).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r["query_id"], []).append((r["rank"], r["train_id"], r["distance"]))
@@ -282,7 +282,7 @@ def test_grouped_join_searches_every_group_on_its_own(spark):
     tdf = spark.createDataFrame(rows, "part int, train_id bigint, label int, features array<double>")
     qdf = tdf.select("part", F.col("train_id").alias("query_id"), "features")
     got = {}
-    for r in neighbors.knn_join(qdf, tdf, 4, group="part", exclude_self=True, region_rows=40).collect():
+    for r in neighbors.knn_join(qdf, tdf, 4, group="part", exclude_self=True, region_rows=40, small_rows=0).collect():
         got.setdefault((r["part"], r["query_id"]), []).append((r["rank"], r["train_id"], r["train_label"]))
     for g, i, _, x in rows:
         others = sorted((float(np.linalg.norm(np.subtract(x, y))), j, lab) for h, j, lab, y in rows if h == g and j != i)
@@ -312,7 +312,7 @@ def test_routed_knn_join_with_hot_spot(spark, metric):
     tdf = spark.createDataFrame([(int(ids[i]), int(i % 3), train[i].tolist()) for i in range(len(train))],
                                 "train_id bigint, label int, features array<double>")
     qdf = tdf.select(F.col("train_id").alias("query_id"), "features")
-    got = neighbors.knn_join(qdf, tdf, 3, metric, exclude_self=True, region_rows=100, block_rows=100).collect()
+    got = neighbors.knn_join(qdf, tdf, 3, metric, exclude_self=True, region_rows=100, block_rows=100, small_rows=0).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r["query_id"], []).append((r["rank"], r["train_id"]))
