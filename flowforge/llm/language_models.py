@@ -35,6 +35,8 @@ PRIOR = 100.0
 #: Words and pairs with this share of all words are counted ahead, so that their occurrences can be spread.
 FREQUENT_SHARE = 1e-4
 BUCKET_BYTES = 16_000_000
+#: Up to so many ids of good documents go to every task; more are joined by a shuffle.
+MAX_SENT_IDS = 5_000_000
 MAX_PENDING = 4_000_000
 COUNTS = "item bigint, target bigint, background bigint"
 START = np.uint64(0x5851F42D4C957F2D)
@@ -315,5 +317,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     background_bits, score."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    if good.count() <= MAX_SENT_IDS:
+        good = F.broadcast(good)  # texts stay where they are
     scored = add_scores(docs.join(good, "doc_id", "left"), F.coalesce("good", F.lit(False)))
     return scored.select("doc_id", "n_words", "target_bits", "background_bits", "score")
