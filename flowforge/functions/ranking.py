@@ -64,19 +64,26 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     return out.drop("_salt", "_r1", "_r2")
 
 
+def in_ranges(df: DataFrame, order_cols: Sequence[str], range_col: str, partitions: int | None = None) -> DataFrame:
+    """df with range_col: the number of the range of order_cols that a row falls in, in their order.
+
+    Ranges hold about equally many rows whatever the values are; rows that are equal in order_cols share one. The
+    table is checkpointed, so that every later pass sees the same ranges.
+    """
+    parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    return ranged.withColumn(range_col, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def dense_index(df: DataFrame, order_cols: Sequence[str], index_col: str = "index",
                 partitions: int | None = None) -> DataFrame:
     """0-based position of every row under a total order on order_cols, without a single-task window.
 
     Rows are range-partitioned on order_cols and numbered inside their partition; partition sizes are
-    prefix-summed on the driver (one number per partition). The range-partitioned table is checkpointed
-    so both passes see the same partitions.
+    prefix-summed on the driver (one number per partition).
     """
     order_cols = list(order_cols)
-    parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("_pid", F.spark_partition_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = in_ranges(df, order_cols, "_pid", partitions)
     local = Window.partitionBy("_pid").orderBy(*order_cols)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowforge.functions.draws import uniform_draw
-from flowforge.functions.ranking import bucket_count, rank_by_draw
+from flowforge.functions.ranking import bucket_count, dense_index, rank_by_draw
 from flowforge.operators.moments import comoments
 from flowforge.functions.text import CANONICAL_BENIGN, canonical_label, is_blank, normalize_name
 
@@ -205,8 +205,11 @@ def factorize_codes(df: DataFrame, columns: Sequence[str], id_col: str = "row_id
     pairs = df.select(id_col, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                                   for c in columns])).alias("_p")).select(id_col, "_p.column", "_p.value")
     firsts = pairs.groupBy("column", "value").agg(F.min(id_col).alias("first_row_id"))
-    order = Window.partitionBy("column").orderBy("first_row_id")
-    valued = firsts.filter(F.col("value").isNotNull()).withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    # numbered over all columns by many tasks; a column's codes count from its own first number
+    valued = dense_index(firsts.filter(F.col("value").isNotNull()), ["column", "first_row_id", "value"], "_number")
+    begins = valued.groupBy("column").agg(F.min("_number").alias("_begin"))
+    valued = (valued.join(F.broadcast(begins), "column")
+              .withColumn("code", (F.col("_number") - F.col("_begin")).cast("int")))
     nulls = firsts.filter(F.col("value").isNull()).select(
         "column", "value", F.lit(-1).alias("code"), F.lit(None).cast("bigint").alias("first_row_id"))
     return valued.select("column", "value", "code", "first_row_id").unionByName(nulls)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowforge.functions.ranking import in_ranges
+
 TRUE = "true_label"
 PRED = "predicted_label"
 
@@ -115,20 +117,16 @@ def classification_summary(pred: DataFrame, group_cols: Sequence[str], universe:
     return summary_metrics(class_margins(counts, universe, group_cols), group_cols)
 
 
-AUC_BUCKETS = 1024
-
-
 def roc_auc_weighted(probs: DataFrame, rows: DataFrame, group_cols: Sequence[str],
                      class_col: str = "class", score_col: str = "probability",
-                     row_key: str = "holdout_index", true_col: str = TRUE,
-                     buckets: int = AUC_BUCKETS) -> DataFrame:
+                     row_key: str = "holdout_index", true_col: str = TRUE) -> DataFrame:
     """Exact one-vs-rest ROC AUC, averaged over true classes weighted by their size.
 
     probs: (group..., row_key, class, probability) with at most one row per (group, row, class).
     rows:  (group..., row_key, true_label), one row per scored row. A missing probability counts as 0.
     Ties count one half. The running count of lower-scored negatives is exact and distributed: scores are
-    collapsed to (group, class, score) counts, bucketed by floor(score * buckets) for the prefix sums,
-    and only the distinct scores inside one bucket share a window.
+    collapsed to (group, class, score) counts and dealt out in ranges of about equally many distinct scores,
+    however close together they lie; only the scores of one range share a window.
     Returns (group..., classes, roc_auc); roc_auc is null for groups with fewer than two true classes.
     """
     g = list(group_cols)
@@ -149,15 +147,14 @@ def roc_auc_weighted(probs: DataFrame, rows: DataFrame, group_cols: Sequence[str
              .filter((F.col("pos") > 0) | (F.col("neg") > 0)))
     points = (present.join(classes.select(*g, "cls"), [*g, "cls"], "left_semi").unionByName(zeros)
               .groupBy(*g, "cls", "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    points = points.withColumn("_b", bucket)
-    before_in_bucket = (Window.partitionBy(*g, "cls", "_b").orderBy("score")
-                        .rowsBetween(Window.unboundedPreceding, -1))
-    points = points.withColumn("_neg_in", F.coalesce(F.sum("neg").over(before_in_bucket), F.lit(0)))
-    earlier_buckets = Window.partitionBy(*g, "cls").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_neg = (points.groupBy(*g, "cls", "_b").agg(F.sum("neg").alias("_bn"))
-                  .withColumn("_neg_off", F.coalesce(F.sum("_bn").over(earlier_buckets), F.lit(0))).drop("_bn"))
-    points = points.join(bucket_neg, [*g, "cls", "_b"])
+    points = in_ranges(points, [*g, "cls", "score"], "_b")
+    before_in_range = (Window.partitionBy(*g, "cls", "_b").orderBy("score")
+                       .rowsBetween(Window.unboundedPreceding, -1))
+    points = points.withColumn("_neg_in", F.coalesce(F.sum("neg").over(before_in_range), F.lit(0)))
+    earlier_ranges = Window.partitionBy(*g, "cls").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    range_neg = (points.groupBy(*g, "cls", "_b").agg(F.sum("neg").alias("_bn"))
+                 .withColumn("_neg_off", F.coalesce(F.sum("_bn").over(earlier_ranges), F.lit(0))).drop("_bn"))
+    points = points.join(range_neg, [*g, "cls", "_b"])
     below = (F.col("_neg_off") + F.col("_neg_in")).cast("double")
     per_class = (points.groupBy(*g, "cls")
                  .agg(F.sum(F.col("pos").cast("double") * (below + F.col("neg").cast("double") / 2)).alias("_u"))

@@ -1,6 +1,6 @@
 """Feature scalers fitted on training rows and applied to any rows.
 
-Fitting is one aggregate over the training rows; applying is a projection with the fitted constants as
+Fitting takes one or a few aggregates over the training rows; applying is a projection with the fitted constants as
 literals, so it stays inside whole-stage code generation.
 """
 
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowforge.operators.quantiles import exact_quantiles
+
 
 @dataclass
 class Scaler:
@@ -44,27 +46,17 @@ def fit_standard(train: DataFrame, features: Sequence[str]) -> Scaler:
     return Scaler("standard", feats, center, scale)
 
 
-def fit_robust(train: DataFrame, features: Sequence[str], approximate: bool = False,
-               accuracy: int = 100_000) -> Scaler:
+def fit_robust(train: DataFrame, features: Sequence[str]) -> Scaler:
     """Median and interquartile range per feature, quantiles interpolated at p * (n - 1).
 
-    A zero range counts as 1, so rare flags are only centred. The exact quantile keeps each column's
-    distinct values in one aggregation buffer; for very large input pass approximate=True, which uses
-    percentile_approx with relative rank error 1 / accuracy.
+    A zero range counts as 1, so rare flags are only centred; a feature without any finite value is left as it is.
     """
     feats = list(features)
-    probs = [0.25, 0.5, 0.75]
-    if approximate:
-        aggs = [F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"q{i}") for i, c in enumerate(feats)]
-    else:
-        aggs = [F.percentile(F.col(c).cast("double"), probs).alias(f"q{i}") for i, c in enumerate(feats)]
-    row = train.agg(*aggs).collect()[0]
+    quartiles = exact_quantiles(train, feats, (0.25, 0.5, 0.75))
     center, scale = [], []
-    for i in range(len(feats)):
-        q25, q50, q75 = row[f"q{i}"]
-        center.append(float(q50))
-        iqr = float(q75) - float(q25)
-        scale.append(iqr if iqr != 0 else 1.0)
+    for low, middle, high in (quartiles[c] for c in feats):
+        center.append(middle or 0.0)
+        scale.append((high - low if middle is not None else 0.0) or 1.0)
     return Scaler("robust", feats, center, scale)
 
 
