@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowforge.llm.row_numbers import numbered
-from flowforge.llm.text_arrays import mix, row_slices, text_buffers, word_hashes
+from flowforge.llm.text_arrays import give_back_memory, mix, row_slices, text_buffers, word_hashes
 from flowforge.session import scratch_dir
 from flowforge.sources.tables import read_table
 
@@ -37,7 +37,9 @@ FREQUENT_SHARE = 1e-4
 BUCKET_BYTES = 16_000_000
 #: Up to so many ids of good documents go to every task; more are joined by a shuffle.
 MAX_SENT_IDS = 5_000_000
-MAX_PENDING = 4_000_000
+MAX_PENDING = 2_000_000
+#: Words that a task sorts and deals out at a time.
+MAX_DEALT = 1_000_000
 COUNTS = "item bigint, target bigint, background bigint"
 START = np.uint64(0x5851F42D4C957F2D)
 #: Arrays of a message: of its words, of its entries (a word after another in a text) and of its texts.
@@ -73,6 +75,8 @@ def count_items(texts: DataFrame, items: Callable[[np.ndarray, np.ndarray], np.n
                         size = 0
         if pending:
             yield as_batch(summed(pending))
+        pending.clear()
+        give_back_memory()
 
     def summed(parts: list[tuple]) -> tuple:
         kinds, target, background = (np.concatenate(x) for x in zip(*parts))
@@ -225,7 +229,7 @@ def deal_words(shared, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 words, rows = word_hashes(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
                 if not len(words):
                     continue
-                if parts and (size + len(words) > MAX_PENDING or len(numbers) + last - first > 1 << 16):
+                if parts and (size + len(words) > MAX_DEALT or len(numbers) + last - first > 1 << 16):
                     yield from messages(parts, numbers, sides)
                     parts, size, numbers, sides = [], 0, [], []
                 ends = np.diff(rows, append=-1) != 0
@@ -235,6 +239,7 @@ def deal_words(shared, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 sides += batch.column(2)[first:last].to_pylist()
         if parts:
             yield from messages(parts, numbers, sides)
+        give_back_memory()
 
     return deal
 
