@@ -34,7 +34,7 @@ from flowforge.sources.tables import read_table
 PRIOR = 100.0
 #: Words and pairs with this share of all words are counted ahead, so that their occurrences can be spread.
 FREQUENT_SHARE = 1e-4
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 10_000_000
 #: Up to so many ids of good documents go to every task; more are joined by a shuffle.
 MAX_SENT_IDS = 5_000_000
 MAX_PENDING = 2_000_000
@@ -279,6 +279,8 @@ def sum_losses(shared, groups: int) -> Callable[[pa.Table], pa.Table]:
             at = order[edges[number]:edges[number + 1]]
             rows.append(packed({"numbers": x["numbers"][at], "n_words": n_words[at], "target_bits": sums[0][at],
                                 "background_bits": sums[1][at]}, SUMS))
+        del x, sums
+        give_back_memory()
         return as_messages(filled.tolist(), rows, SUMS)
 
     return losses
