@@ -39,7 +39,7 @@ BUCKET_BYTES = 10_000_000
 MAX_SENT_IDS = 5_000_000
 MAX_PENDING = 2_000_000
 #: Words that a task sorts and deals out at a time.
-MAX_DEALT = 1_000_000
+MAX_DEALT = 1_500_000
 COUNTS = "item bigint, target bigint, background bigint"
 START = np.uint64(0x5851F42D4C957F2D)
 #: Arrays of a message: of its words, of its entries (a word after another in a text) and of its texts.
