@@ -35,3 +35,7 @@ def test_gaps_are_filled_without_gathering_classes(spark, no_automatic_broadcast
     filled = cleaning.impute_by_class(df, "LABEL", ["x"], min_complete=3)
     assert "SortMergeJoin" not in plan_of(filled.table) + plan_of(filled.report)
     assert {r["row_id"]: r["x"] for r in filled.table.collect()} == {i: float(i) for i in range(6)} | {6: 1.0, 7: 1.0}
+
+
+def test_large_class_is_ranked_by_many_tasks():
+    assert bucket_count(1_000_000) >= 10 and bucket_count(10) == 1
