@@ -13,6 +13,9 @@ from flowforge.streaming.common import job_folders, read_batches, run_to_complet
 # Capture-time formats of the exports: ISO with microseconds, day-first, and month-first 12-hour clock.
 TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss.SSSSSS", "dd/MM/yyyy HH:mm:ss", "M/d/yyyy h:mm:ss a")
 
+#: Files of flow records that one batch of the ingest takes.
+FILES_PER_BATCH = 16
+
 
 def tidy_flows(df: DataFrame) -> DataFrame:
     """Normalise names, drop identifiers, null out NaN, infinities and blanks, canonicalise the label."""
@@ -26,17 +29,19 @@ def tidy_flows(df: DataFrame) -> DataFrame:
 def stream_ingest_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tidy flow records as a stream and keep the first (lowest row_id) copy of each repeated flow.
 
-    The stream keeps, per distinct flow (features and label, nulls equal), the lowest row_id seen in a
-    streaming aggregate whose state lives in the checkpoint; each batch's updated groups are written
-    per epoch, and the tidy table is the minimum per group over those writes, so replays add nothing.
+    Each batch writes its distinct flows (features and label, nulls equal) with their lowest row_id; the tidy table
+    is the minimum per flow over those writes, so replays add nothing. No state is carried from batch to batch: it
+    would hold every flow seen so far, and each batch would cost more than the one before.
     """
-    tidy = tidy_flows(stream_table(spark, data_dir, "flow_records"))
+    tidy = tidy_flows(stream_table(spark, data_dir, "flow_records", FILES_PER_BATCH))
     keys = [c for c in tidy.columns if c != "row_id"]
-    firsts = tidy.groupBy(*keys).agg(F.min("row_id").alias("row_id"))
+
+    def firsts(flows: DataFrame) -> DataFrame:
+        return flows.groupBy(*keys).agg(F.min("row_id").alias("row_id"))
+
     sink, ckpt = job_folders(spark, "stream-ingest", output_dir)
-    run_to_completion(firsts, sink, ckpt, output_mode="update")
-    written = read_batches(spark, sink)
-    out = written.groupBy(*keys).agg(F.min("row_id").alias("row_id"))
+    run_to_completion(tidy, sink, ckpt, transform=firsts)
+    out = firsts(read_batches(spark, sink))
     return out.select("row_id", "LABEL", *[c for c in keys if c != "LABEL"])
 
 
