@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowforge.operators import neighbors
 from flowforge.operators.neighbors import View, knn_join
 
 
@@ -30,3 +31,17 @@ def test_views_leave_out_their_fold_and_scale_alone(spark, small_rows):
         distance[folds == view.left_out] = np.inf
         expected = np.lexsort((np.arange(600), distance))[:4]
         assert [ranks[i + 1] for i in range(4)] == [(i, distance[i]) for i in expected.tolist()]
+
+
+def test_far_reaching_queries_meet_the_regions_in_bounded_portions(monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(4000, 3))
+    cuts = neighbors.fit_cuts(rows, 6)
+    boxes = neighbors.box_sides({r: (rows.min(0), rows.max(0)) for r in range(64)}, 64)
+    reach = np.where(np.arange(300) % 3 == 0, np.inf, 0.0)
+    expected = sorted(zip(*(x.tolist() for x in neighbors.regions_reached(cuts, rows[:300], reach))))
+    assert len(expected) >= 100 * 64 + 200
+    monkeypatch.setattr(neighbors, "PAIRS_AT_ONCE", 500)
+    found = list(neighbors.touched(cuts, boxes, rows, reach, np.arange(300), "euclidean", 2.0))
+    assert max(len(which) for which, _ in found) <= 500
+    assert sorted((q, r) for which, regions in found for q, r in zip(which.tolist(), regions.tolist())) == expected
